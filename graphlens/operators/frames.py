@@ -71,18 +71,31 @@ class Frames:
         excluded_prefix: str = EXCLUDED_PREFIX,
     ):
         t = prepare_triples(triples)
+        self.persist = persist
         if persist:
             t = t.persist(StorageLevel.MEMORY_AND_DISK)
         self.t = t
         self.spark = triples.sparkSession
         self._namespaces = namespaces
         self.excluded_prefix = excluded_prefix
+        self._memo: dict[str, DataFrame] = {}
+
+    def memo(self, key: str, build) -> DataFrame:
+        """``build(self)`` once per key, so statistics that share an aggregate share one plan."""
+        if key not in self._memo:
+            self._memo[key] = build(self)
+        return self._memo[key]
+
+    def shared(self, df: DataFrame) -> DataFrame:
+        """A frame that several statistics read. When the whole profile is computed it is
+        persisted, so each consumer reads it regardless of which columns it prunes."""
+        return df.persist(StorageLevel.MEMORY_AND_DISK) if self.persist else df
 
     # -- keys and namespaces -------------------------------------------------
 
     @cached_property
     def datasets(self) -> DataFrame:
-        return self.t.select("dataset").distinct()
+        return self.shared(self.t.select("dataset").distinct())
 
     @cached_property
     def namespaces(self) -> DataFrame:
@@ -111,9 +124,11 @@ class Frames:
     @cached_property
     def by_subject_predicate(self) -> DataFrame:
         """Triples and relational triples per (subject, predicate)."""
-        return self.t.groupBy("dataset", "subject", "predicate").agg(
-            F.count(F.lit(1)).alias("n"),
-            F.count_if(is_relational()).alias("n_rel"),
+        return self.shared(
+            self.t.groupBy("dataset", "subject", "predicate").agg(
+                F.count(F.lit(1)).alias("n"),
+                F.count_if(is_relational()).alias("n_rel"),
+            )
         )
 
     @cached_property
@@ -121,29 +136,35 @@ class Frames:
         """Per subject: entity flag, counts of all, relational, TYPE, LABEL, SAME_AS and non-TYPE triples, distinct predicates."""
         sp = self.by_subject_predicate
         p = F.col("predicate")
-        return sp.groupBy("dataset", "subject").agg(
-            F.count(F.lit(1)).alias("n_pred"),
-            F.sum("n").alias("n_all"),
-            F.sum("n_rel").alias("n_rel"),
-            F.sum(F.when(p == TYPE, F.col("n")).otherwise(F.lit(0))).alias("n_type"),
-            F.sum(F.when(p == LABEL, F.col("n")).otherwise(F.lit(0))).alias("n_label"),
-            F.sum(F.when(p == SAME_AS, F.col("n")).otherwise(F.lit(0))).alias("n_same_as"),
-        ).withColumn("entity", ~is_blank("subject"))
+        return self.shared(
+            sp.groupBy("dataset", "subject")
+            .agg(
+                F.count(F.lit(1)).alias("n_pred"),
+                F.sum("n").alias("n_all"),
+                F.sum("n_rel").alias("n_rel"),
+                F.sum(F.when(p == TYPE, F.col("n")).otherwise(F.lit(0))).alias("n_type"),
+                F.sum(F.when(p == LABEL, F.col("n")).otherwise(F.lit(0))).alias("n_label"),
+                F.sum(F.when(p == SAME_AS, F.col("n")).otherwise(F.lit(0))).alias("n_same_as"),
+            )
+            .withColumn("entity", ~is_blank("subject"))
+        )
 
     # -- predicate grain -----------------------------------------------------
 
     @cached_property
     def by_predicate(self) -> DataFrame:
         """Per predicate: triples and distinct subjects."""
-        return self.by_subject_predicate.groupBy("dataset", "predicate").agg(
-            F.sum("n").alias("nTriples"),
-            F.count(F.lit(1)).alias("nSubjects"),
+        return self.shared(
+            self.by_subject_predicate.groupBy("dataset", "predicate").agg(
+                F.sum("n").alias("nTriples"),
+                F.count(F.lit(1)).alias("nSubjects"),
+            )
         )
 
     @cached_property
     def by_predicate_object(self) -> DataFrame:
         """Triples per (predicate, object key)."""
-        return self.t.groupBy("dataset", "predicate", "okey").agg(F.count(F.lit(1)).alias("n"))
+        return self.shared(self.t.groupBy("dataset", "predicate", "okey").agg(F.count(F.lit(1)).alias("n")))
 
     @cached_property
     def by_object(self) -> DataFrame:
@@ -161,7 +182,7 @@ class Frames:
     def literal_tags(self) -> DataFrame:
         """``dt_relational`` triples per (datatype, language tag)."""
         dt = self.t.where(F.col("kind") == KIND_DATATYPE)
-        return dt.groupBy("dataset", "datatype", "lang").agg(F.count(F.lit(1)).alias("n"))
+        return self.shared(dt.groupBy("dataset", "datatype", "lang").agg(F.count(F.lit(1)).alias("n")))
 
     # -- term roles ----------------------------------------------------------
 
@@ -246,7 +267,7 @@ class Frames:
         )
         ns = terms.select("dataset", namespace_of("term").alias("ns")).where(~is_namespace_stub("ns"))
         counts = ns.groupBy("dataset", "ns").agg(F.count(F.lit(1)).alias("c"))
-        return counts.withColumn("parent", parent_namespace("ns"))
+        return self.shared(counts.withColumn("parent", parent_namespace("ns")))
 
     @cached_property
     def vocabularies(self) -> DataFrame:

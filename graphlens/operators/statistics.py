@@ -44,6 +44,10 @@ def _mam(values: Column) -> list[Column]:
 
 
 def triple_counts(f: Frames) -> DataFrame:
+    return f.memo("triple_counts", lambda fr: fr.shared(_triple_counts(fr)))
+
+
+def _triple_counts(f: Frames) -> DataFrame:
     t = f.t
     kind = F.col("kind")
     dt = kind == KIND_DATATYPE
@@ -63,6 +67,10 @@ def triple_counts(f: Frames) -> DataFrame:
 
 
 def link_counts(f: Frames) -> DataFrame:
+    return f.memo("link_counts", lambda fr: fr.shared(_link_counts(fr)))
+
+
+def _link_counts(f: Frames) -> DataFrame:
     links = f.object_links
     counts = links.groupBy("dataset").agg(
         F.count_if(F.col("s_home") & ~F.col("o_home")).alias("nOutgoingLinks"),
@@ -79,6 +87,10 @@ def link_counts(f: Frames) -> DataFrame:
 
 
 def subject_summary(f: Frames) -> DataFrame:
+    return f.memo("subject_summary", lambda fr: fr.shared(_subject_summary(fr)))
+
+
+def _subject_summary(f: Frames) -> DataFrame:
     s = f.by_subject
     ent = F.col("entity")
     n_nontype = F.col("n_all") - F.col("n_type")
@@ -110,6 +122,10 @@ def subject_summary(f: Frames) -> DataFrame:
 
 
 def predicate_summary(f: Frames) -> DataFrame:
+    return f.memo("predicate_summary", lambda fr: fr.shared(_predicate_summary(fr)))
+
+
+def _predicate_summary(f: Frames) -> DataFrame:
     bp = f.with_home(f.by_predicate)
     home = is_home("predicate")
     return bp.groupBy("dataset").agg(

@@ -8,6 +8,8 @@ rerun replaces only the datasets it writes and leaves the others in place.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -69,10 +71,20 @@ def write_statistic_csv(stat: Statistic, result: DataFrame, path: str, key: str
     )
 
 
+# How many statistic tables are written at the same time.
+CONCURRENT_WRITES = 8
+
+
 def write_statistics_csv(results: dict[str, DataFrame], path: str, key: str = "dataset") -> None:
-    """Every statistic of ``results`` (field -> typed result) as its own CSV folder."""
-    for fld, df in results.items():
-        write_statistic_csv(BY_FIELD[fld], df, path, key)
+    """Every statistic of ``results`` (field -> typed result) as its own CSV folder.
+
+    The tables are independent, so their write jobs are submitted from a few
+    threads at once and run side by side on the cluster.
+    """
+    with ThreadPoolExecutor(max_workers=CONCURRENT_WRITES) as pool:
+        futures = [pool.submit(write_statistic_csv, BY_FIELD[f], df, path, key) for f, df in results.items()]
+        for fut in futures:
+            fut.result()
 
 
 def read_statistic_csv(spark: SparkSession, stat: Statistic, path: str, key: str = "dataset") -> DataFrame:

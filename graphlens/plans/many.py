@@ -65,10 +65,11 @@ def profile_registered(lines: DataFrame, registry: DataFrame, persist: bool = Tr
     frames = Frames(reg.triples, namespaces_by_id(rows_reg), persist=persist)
     keys = rows_reg.select(F.col("dataset_id").alias("dataset"))
     names = file_datasets(rows_reg)
-    long = profile_rows(frames, keys).withColumnRenamed("dataset", "dataset_id")
+    results = statistic_results(frames, keys)
+    long = profile_rows(frames, keys, results).withColumnRenamed("dataset", "dataset_id")
     rows = long.join(names, "dataset_id", "inner").select(*MANY_COLUMNS)
-    nested = profile_struct(frames, keys).withColumnRenamed("dataset", "dataset_id")
-    return ManyProfiles(rows, nested, frames, reg.rejects, statistic_results(frames, keys))
+    nested = profile_struct(frames, keys, results).withColumnRenamed("dataset", "dataset_id")
+    return ManyProfiles(rows, nested, frames, reg.rejects, results)
 
 
 def write_many_outputs(p: ManyProfiles, out: str) -> dict[str, str]:

@@ -87,9 +87,9 @@ def statistic_results(frames: Frames, keys: DataFrame | None = None) -> dict[str
     return out
 
 
-def profile_rows(frames: Frames, keys: DataFrame | None = None) -> DataFrame:
+def profile_rows(frames: Frames, keys: DataFrame | None = None, results: dict | None = None) -> DataFrame:
     """``dataset, field, key, measure, value`` for all 35 statistics."""
-    results = statistic_results(frames, keys)
+    results = results if results is not None else statistic_results(frames, keys)
     parts = [statistic_rows(BY_FIELD[f], df) for f, df in results.items()]
     out = parts[0]
     for p in parts[1:]:
@@ -108,11 +108,11 @@ def _histogram_array(stat: Statistic, df: DataFrame) -> DataFrame:
     )
 
 
-def profile_struct(frames: Frames, keys: DataFrame | None = None) -> DataFrame:
+def profile_struct(frames: Frames, keys: DataFrame | None = None, results: dict | None = None) -> DataFrame:
     """One nested row per dataset: scalars as numbers, pairs and summaries as structs,
     histograms as arrays sorted by count descending, then key (``[]`` when empty)."""
     base = keys if keys is not None else frames.datasets
-    results = statistic_results(frames, keys)
+    results = results if results is not None else statistic_results(frames, keys)
     out = base.select("dataset")
     for stat in STATISTICS:
         df = results[stat.field]
