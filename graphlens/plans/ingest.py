@@ -27,10 +27,18 @@ class Ingested:
     quarantine: DataFrame
 
 
+def parse_registered(lines: DataFrame, registry: DataFrame) -> DataFrame:
+    """Every parsed line of a registered file, once per registry row that covers it, with ``dataset_id``.
+
+    Works on batch and streaming lines alike: the registry side is static and small.
+    """
+    parsed = nt.parse_lines(lines.select("file", "line_no", "value"))
+    return assign_lines(parsed, registry.where(F.col("paths").isNotNull()))
+
+
 def classify_registered(lines: DataFrame, registry: DataFrame) -> Ingested:
     """Classified statements and rejected lines of every registered file, tagged with ``dataset_id``."""
-    parsed = nt.parse_lines(lines.select("file", "line_no", "value"))
-    assigned = assign_lines(parsed, registry.where(F.col("paths").isNotNull()))
+    assigned = parse_registered(lines, registry)
     triples = nt.statements(assigned).select(*INGEST_COLUMNS)
     quarantine = nt.rejects(assigned).select("dataset_id", "file", "line_no", F.col("line").alias("value"))
     return Ingested(triples, quarantine)

@@ -11,9 +11,22 @@ from pyspark.sql import functions as F
 # Broadcast a small table only when it has at most this many rows.
 BROADCAST_ROW_LIMIT = 200_000
 
+# Keeps streaming state (one key per distinct entity, say) in RocksDB on
+# local disk instead of on the executor heap.
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-def local_session(cores: int = 8, app: str = "graphlens", shuffle_partitions: int | None = None) -> SparkSession:
-    """A local session with adaptive execution on and the web UI off."""
+
+def local_session(
+    cores: int = 8,
+    app: str = "graphlens",
+    shuffle_partitions: int | None = None,
+    checkpoint_dir: str | None = None,
+) -> SparkSession:
+    """A local session with adaptive execution on and the web UI off.
+
+    ``checkpoint_dir`` becomes ``spark.checkpoint.dir``, the shared folder for
+    checkpoints and job outputs; Spark only accepts it before the session starts.
+    """
     builder = (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
@@ -26,7 +39,10 @@ def local_session(cores: int = 8, app: str = "graphlens", shuffle_partitions: in
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.driver.memory", "16g")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE_STORE)
     )
+    if checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark
@@ -40,26 +56,23 @@ def checkpoint_root(spark: SparkSession) -> str:
     whole cluster.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir() if hasattr(sc, "getCheckpointDir") else None
     configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(configured)
+        return configured.rstrip("/")
+    current = sc.getCheckpointDir()
     if current:
-        root = current
-    elif configured:
-        sc.setCheckpointDir(configured)
-        root = configured
-    elif sc.master.startswith("local"):
-        root = tempfile.mkdtemp(prefix="graphlens-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", root)
-        sc.setCheckpointDir(root)
-    else:
-        raise ValueError("set spark.checkpoint.dir to a folder every executor can reach")
-    return root.rstrip("/")
+        return current.rstrip("/")
+    if sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="graphlens-ckpt-"))
+        return sc.getCheckpointDir().rstrip("/")
+    raise ValueError("set spark.checkpoint.dir to a folder every executor can reach")
 
 
 def work_folder(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the shared checkpoint folder for one run's outputs."""
-    base = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_root(spark)
-    return f"{base.rstrip('/')}/graphlens-{name}-{uuid.uuid4().hex[:12]}"
+    return f"{checkpoint_root(spark)}/graphlens-{name}-{uuid.uuid4().hex[:12]}"
 
 
 def sized_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
