@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pathlib import Path
 
-_SQL_DIR = Path(__file__).with_name("sql")
+# SQL files live beside the code of the query they describe.
+_SQL_DIRS = (Path(__file__).with_name("sql"), Path(__file__).parent.parent / "sources" / "sql")
 
 
 def reference_sql(name: str) -> str:
@@ -13,8 +14,12 @@ def reference_sql(name: str) -> str:
     It reads the tables as views under their own names and is used to test
     the Spark plans, not to run them.
     """
-    return (_SQL_DIR / f"{name}.sql").read_text()
+    for folder in _SQL_DIRS:
+        path = folder / f"{name}.sql"
+        if path.exists():
+            return path.read_text()
+    raise KeyError(name)
 
 
 def reference_sql_names() -> list[str]:
-    return sorted(p.stem for p in _SQL_DIR.glob("*.sql"))
+    return sorted(p.stem for folder in _SQL_DIRS for p in folder.glob("*.sql"))

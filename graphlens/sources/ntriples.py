@@ -123,7 +123,12 @@ def parse_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
         F.when(ok, obj).alias("object"),
         *[F.when(ok, F.col(c)).alias(c) for c in ("object_kind", "datatype", "lang", "literal_raw")],
     )
-    return out.withColumn("kind", F.when(ok, assertion_kind("subject", "object_kind", "predicate")))
+    out = out.withColumn("kind", F.when(ok, assertion_kind("subject", "object_kind", "predicate")))
+    # Filters on the result (``status``, ``kind``) would otherwise be pushed
+    # below these projections with the parse expressions copied into them,
+    # so each line would be matched several times. Generated columns are a
+    # boundary that filter pushdown does not cross.
+    return out.select(F.inline(F.array(F.struct(*out.columns))))
 
 
 def statements(parsed: DataFrame) -> DataFrame:
