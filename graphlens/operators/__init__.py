@@ -5,7 +5,7 @@ from __future__ import annotations
 from pathlib import Path
 
 # SQL files live beside the code of the query they describe.
-_SQL_DIRS = (Path(__file__).with_name("sql"), Path(__file__).parent.parent / "sources" / "sql")
+_SQL_DIRS = tuple(Path(__file__).parent.parent / pkg / "sql" for pkg in ("operators", "sources", "plans"))
 
 
 def reference_sql(name: str) -> str:
