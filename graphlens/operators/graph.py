@@ -152,6 +152,11 @@ def untyped_entity_type_guess(triples: DataFrame) -> DataFrame:
     predicate. An untyped entity scores each type by the mean of those shares
     over its own predicates; the best score wins, ties by the smaller type.
     Entities whose predicates no typed entity uses get no suggestion.
+
+    The score depends only on an entity's set of predicates, so types are
+    scored once per distinct predicate set (signature) and the winner is
+    joined back to the entities. Entities sharing a signature, which is most
+    of them in a regular dataset, cost one scoring instead of one each.
     """
     t = prepare_triples(triples)
     types = t.where(F.col("predicate") == TYPE).select("dataset", "subject", F.col("okey").alias("type")).distinct()
@@ -170,18 +175,24 @@ def untyped_entity_type_guess(triples: DataFrame) -> DataFrame:
         .join(type_size, ["dataset", "type"])
         .select("dataset", "predicate", "type", (F.col("n_use") / F.col("n_type")).alias("share"))
     )
-    n_preds = untyped.groupBy("dataset", "subject").agg(F.count(F.lit(1)).alias("n_pred"))
+    # One row per untyped entity: its distinct predicates, sorted, as the signature.
+    signed = untyped.groupBy("dataset", "subject").agg(F.array_sort(F.collect_list("predicate")).alias("sig"))
+    signatures = signed.select("dataset", "sig").distinct()
+    sig_preds = signatures.select(
+        "dataset", "sig", F.size("sig").alias("n_pred"), F.explode("sig").alias("predicate")
+    )
     scored = (
-        untyped.join(sized_broadcast(usage), ["dataset", "predicate"])
-        .groupBy("dataset", "subject", "type")
+        sig_preds.join(sized_broadcast(usage), ["dataset", "predicate"])
+        .groupBy("dataset", "sig", "n_pred", "type")
         .agg(F.sum("share").alias("s"), F.count(F.lit(1)).alias("shared"))
-        .join(n_preds, ["dataset", "subject"])
-        .select("dataset", "subject", "type", (F.col("s") / F.col("n_pred")).alias("score"), "shared")
+        .select("dataset", "sig", "type", (F.col("s") / F.col("n_pred")).alias("score"), "shared")
     )
-    best = scored.groupBy("dataset", "subject").agg(
-        F.min(F.struct((-F.col("score")).alias("neg"), F.col("type"), F.col("shared"))).alias("b")
+    # Scores are ranked rounded, so types whose shares sum to the same value in
+    # a different order still tie and the smaller type wins.
+    best = scored.groupBy("dataset", "sig").agg(
+        F.min(F.struct((-F.round("score", 12)).alias("neg"), F.col("type"), F.col("shared"))).alias("b")
     )
-    return best.select(
+    return signed.join(best, ["dataset", "sig"]).select(
         "dataset",
         "subject",
         F.col("b.type").alias("guessed_type"),
