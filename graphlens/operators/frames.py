@@ -68,11 +68,14 @@ class Frames:
         namespaces: DataFrame | None = None,
         *,
         persist: bool = False,
+        triples_cached: bool = False,
         excluded_prefix: str = EXCLUDED_PREFIX,
     ):
         t = prepare_triples(triples)
         self.persist = persist
-        if persist:
+        # A caller that already cached the triples (with other rows beside
+        # them) keeps that one copy; the derived columns are cheap to redo.
+        if persist and not triples_cached:
             t = t.persist(StorageLevel.MEMORY_AND_DISK)
         self.t = t
         self.spark = triples.sparkSession

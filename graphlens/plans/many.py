@@ -3,14 +3,16 @@
 Lines are parsed once, then assigned to every registry row that covers their
 file; statistics are grouped by ``dataset_id``, so a name registered under two
 ids is profiled twice and blank nodes are never shared between datasets.
-The parsed triples are persisted (memory, then local disk) because the
-profile reads them for several frames and the sinks read them again.
+The parsed lines are persisted (memory, then local disk) because the
+profile reads the triples for several frames, the quarantine reads the
+rejected lines, and the sinks read the results again.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,9 +34,30 @@ class RegisteredTriples:
     rejects: DataFrame
 
 
-def registered_triples(lines: DataFrame, registry: DataFrame) -> RegisteredTriples:
+def registered_triples(lines: DataFrame, registry: DataFrame, persist: bool = False) -> RegisteredTriples:
+    """Statements and rejected lines of the registry rows' files.
+
+    With ``persist``, every line is parsed once: the statements and rejected
+    lines (blank and comment lines dropped, rejected text kept only on its own
+    rows) are cached together, and both the triples and the quarantine read
+    that cache.
+    """
     parsed = nt.parse_lines(lines.select("file", "line_no", "value"))
     assigned = assign_lines(parsed, registry)
+    if persist:
+        assigned = (
+            assigned.where(F.col("status") != nt.STATUS_SKIPPED)
+            .select(
+                "dataset_id",
+                "file",
+                "line_no",
+                "status",
+                F.when(F.col("status") == nt.STATUS_REJECTED, F.col("line")).alias("line"),
+                *nt.TRIPLE_COLUMNS,
+                "kind",
+            )
+            .persist(StorageLevel.MEMORY_AND_DISK)
+        )
     triples = nt.statements(assigned).select(
         F.col("dataset_id").alias("dataset"), *nt.TRIPLE_COLUMNS, "kind"
     )
@@ -61,8 +84,8 @@ class ManyProfiles:
 def profile_registered(lines: DataFrame, registry: DataFrame, persist: bool = True) -> ManyProfiles:
     """Profiles of every registry row with paths, keyed by ``dataset_id``."""
     rows_reg = registry.where(F.col("paths").isNotNull())
-    reg = registered_triples(lines, rows_reg)
-    frames = Frames(reg.triples, namespaces_by_id(rows_reg), persist=persist)
+    reg = registered_triples(lines, rows_reg, persist=persist)
+    frames = Frames(reg.triples, namespaces_by_id(rows_reg), persist=persist, triples_cached=persist)
     keys = rows_reg.select(F.col("dataset_id").alias("dataset"))
     names = file_datasets(rows_reg)
     results = statistic_results(frames, keys)

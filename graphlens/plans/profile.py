@@ -77,13 +77,18 @@ def statistic_rows(stat: Statistic, df: DataFrame) -> DataFrame:
 
 
 def statistic_results(frames: Frames, keys: DataFrame | None = None) -> dict[str, DataFrame]:
-    """Every statistic's typed result, one-row statistics left-joined to ``keys`` when given."""
+    """Every statistic's typed result, one-row statistics left-joined to ``keys`` when given.
+
+    When the frames persist, so do the results: they are small (a row per
+    dataset, or per histogram key), and the long rows, the nested profile and
+    the CSV tables all read them, so each is aggregated once per run.
+    """
     out = {}
     for stat in STATISTICS:
         df = _typed(stat, stat.compute(frames))
         if stat.shape != HISTOGRAM:
             df = _with_keys(stat, df, keys)
-        out[stat.field] = df
+        out[stat.field] = frames.shared(df)
     return out
 
 
