@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -54,11 +55,34 @@ def write_partitioned(df: DataFrame, path: str) -> None:
 
 
 def ingest(lines: DataFrame, registry: DataFrame, triples_path: str, quarantine_path: str) -> Ingested:
-    """Write both tables and return them as read back from storage."""
+    """Write both tables and return them as read back from storage.
+
+    Lines are parsed once: the statements and rejected lines are cached
+    (memory, then local disk) for the two writes and released afterwards.
+    """
     spark = lines.sparkSession
-    result = classify_registered(lines, registry)
-    write_partitioned(result.triples, triples_path)
-    write_partitioned(result.quarantine, quarantine_path)
+    kept = (
+        parse_registered(lines, registry)
+        .where(F.col("status") != nt.STATUS_SKIPPED)
+        .select(
+            "dataset_id",
+            "file",
+            "line_no",
+            "status",
+            F.when(F.col("status") == nt.STATUS_REJECTED, F.col("line")).alias("line"),
+            *nt.TRIPLE_COLUMNS,
+            "kind",
+        )
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    try:
+        write_partitioned(nt.statements(kept).select(*INGEST_COLUMNS), triples_path)
+        write_partitioned(
+            nt.rejects(kept).select("dataset_id", "file", "line_no", F.col("line").alias("value")),
+            quarantine_path,
+        )
+    finally:
+        kept.unpersist()
     return Ingested(
         spark.read.parquet(triples_path).select(*INGEST_COLUMNS),
         spark.read.parquet(quarantine_path).select(*QUARANTINE_COLUMNS),
