@@ -2,19 +2,24 @@
 
 A registry row lists paths: an entry ending in ``/`` covers every file whose
 path starts with it, any other entry covers one exact file. Lines are assigned
-to rows with an equi-join only: each line's file yields its own path and every
-folder prefix of it (``a/``, ``a/b/``), and those candidates are joined to the
-registry entries. Entries of a row that another entry of the same row already
+to rows by exact lookups only: each line's file yields its own path and every
+folder prefix of it (``a/``, ``a/b/``), and those candidates are looked up
+among the registry entries. Entries of a row that another entry of the same row already
 covers are dropped first, so no line is assigned twice to one row.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from graphlens.session import sized_broadcast
 
+# Registries with at most this many path entries are looked up as a literal map.
+LOOKUP_ENTRY_LIMIT = 10_000
+
 
 def default_name(paths: F.Column) -> F.Column:
     """The last ``/`` segment of the first path without its last ``.`` extension."""
@@ -84,12 +89,45 @@ def path_candidates(file: F.Column) -> F.Column:
     return F.array_distinct(F.concat(F.array(file), F.when(n > 1, prefixes).otherwise(F.array().cast("array<string>"))))
 
 
+def entry_lookup(registry: DataFrame, limit: int = LOOKUP_ENTRY_LIMIT) -> F.Column | None:
+    """A literal ``map<entry, array<dataset_id>>`` of the registry's path entries.
+
+    None when there are more than ``limit`` entries; only that many rows
+    are ever fetched to the driver.
+    """
+    rows = path_entries(registry).limit(limit + 1).collect()
+    if len(rows) > limit:
+        return None
+    ids: dict[str, list[str]] = defaultdict(list)
+    for r in rows:
+        ids[r["entry"]].append(r["dataset_id"])
+    if not ids:
+        return F.create_map().cast("map<string,array<string>>")
+    return F.create_map(
+        *[x for entry in sorted(ids) for x in (F.lit(entry), F.array(*[F.lit(i) for i in sorted(ids[entry])]))]
+    )
+
+
 def assign_lines(lines: DataFrame, registry: DataFrame) -> DataFrame:
-    """Each line once per registry row that covers its file, with ``dataset_id`` first."""
-    entries = sized_broadcast(path_entries(registry))
-    exploded = lines.select("*", F.explode(path_candidates(F.col("file"))).alias("entry"))
-    joined = exploded.join(entries, "entry", "inner").drop("entry")
-    return joined.select("dataset_id", *[c for c in lines.columns])
+    """Each line once per registry row that covers its file, with ``dataset_id`` first.
+
+    A registry of up to ``LOOKUP_ENTRY_LIMIT`` path entries becomes a literal
+    map that each line's candidate paths are looked up in: no join, no
+    shuffle, and a line is copied only when two rows cover its file. A larger
+    registry is joined on the candidates instead, broadcast when small enough.
+    Both work on streams as well as batches.
+    """
+    lookup = entry_lookup(registry)
+    if lookup is None:
+        entries = sized_broadcast(path_entries(registry))
+        exploded = lines.select("*", F.explode(path_candidates(F.col("file"))).alias("entry"))
+        joined = exploded.join(entries, "entry", "inner").drop("entry")
+        return joined.select("dataset_id", *[c for c in lines.columns])
+    none = F.array().cast("array<string>")
+    ids = F.array_distinct(
+        F.flatten(F.transform(path_candidates(F.col("file")), lambda c: F.coalesce(F.try_element_at(lookup, c), none)))
+    )
+    return lines.select(F.explode(ids).alias("dataset_id"), *[F.col(c) for c in lines.columns])
 
 
 def scan_registered(lines: DataFrame, registry: DataFrame) -> DataFrame:
