@@ -129,3 +129,29 @@ def test_empty_landing_reads_as_empty(spark):
     root = work_folder(spark, "stream-empty")
     assert jobs.read_assertion_counts(spark, f"{root}/out").count() == 0
     assert jobs.read_predicate_counts(spark, f"{root}/out").count() == 0
+
+
+def test_late_file_with_old_modification_time_still_counts(spark, registry, drops):
+    import glob
+    import os
+    import time
+
+    root = work_folder(spark, "stream-old-file")
+    landing = f"{root}/landing"
+
+    def start(lines):
+        return jobs.start_predicate_counts(lines, registry, f"{root}/out", f"{root}/ckpt")
+
+    _land(landing, drops[0])
+    jobs.await_all(start(line_stream(spark, landing)))
+    late = f"{root}/late"
+    drops[1][0].coalesce(1).write.parquet(late)
+    sixty_days_ago = time.time() - 60 * 24 * 3600
+    for part in glob.glob(f"{late.removeprefix('file:')}/*.parquet"):
+        target = os.path.join(landing.removeprefix("file:"), "late-" + os.path.basename(part))
+        os.rename(part, target)
+        os.utime(target, (sixty_days_ago, sixty_days_ago))
+    jobs.await_all(start(line_stream(spark, landing)))
+    got = jobs.read_predicate_counts(spark, f"{root}/out")
+    landed = drops[0][0].unionByName(drops[0][1]).unionByName(drops[1][0])
+    _same(got, jobs.predicate_counts(classify_registered(landed, registry).triples))
