@@ -12,46 +12,41 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-FOUND = "array<struct<start:int,end:int,text:string>>"
+CONTEXT = 40
+FOUND = "array<struct<start:int,end:int,text:string,before:string>>"
 
 
-def find_spans(text: Column, skip: str, match: str) -> Column:
-    """``array<struct<start, end, text>>`` of all non-overlapping matches, leftmost first.
+def find_spans(text: Column, sign: str, skip: str, match: str) -> Column:
+    """``array<struct<start, end, text, before>>`` of all non-overlapping matches, leftmost first.
 
     ``skip`` is one possessive step over text at which no match can start; ``match`` follows directly.
-    Together they must behave like a plain leftmost search for ``match``. Null and empty texts give no span.
+    Together they must behave like a plain leftmost search for ``match``. Texts without the cheap pattern
+    ``sign`` are not searched. ``before`` holds up to 40 characters since the match before.
     """
     pattern = F.lit(rf"\G((?:{skip})*+)({match})")
-    found = F.regexp_extract_all(text, pattern, F.lit(2))
-    skipped = F.regexp_extract_all(text, pattern, F.lit(1))
     start = F.struct(F.lit(0).alias("at"), F.array().cast(FOUND).alias("spans"))
 
     def step(done: Column, part: Column) -> Column:
         begin = done["at"] + F.length(part["gap"])
         end = begin + F.length(part["text"])
-        span = F.struct(begin.alias("start"), end.alias("end"), part["text"].alias("text"))
+        near = F.substring(part["gap"], -CONTEXT, CONTEXT).alias("before")
+        span = F.struct(begin.alias("start"), end.alias("end"), part["text"].alias("text"), near)
         return F.struct(end.alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
 
-    parts = F.zip_with(skipped, found, lambda gap, word: F.struct(gap.alias("gap"), word.alias("text")))
-    spans = F.aggregate(parts, start, step, lambda done: done["spans"])
-    return F.when(text.rlike(match), spans).otherwise(F.array().cast(FOUND))
-
-
-def tag(spans: Column, kind: str, order: int) -> Column:
-    """Give each span its kind and the kind's place in the listing order."""
-    return F.transform(
-        spans,
-        lambda s: F.struct(
-            s["start"].alias("start"), F.lit(order).alias("order"), F.lit(kind).alias("kind"), s["end"].alias("end")
-        ),
+    parts = F.zip_with(
+        F.regexp_extract_all(text, pattern, F.lit(1)),
+        F.regexp_extract_all(text, pattern, F.lit(2)),
+        lambda gap, word: F.struct(gap.alias("gap"), word.alias("text")),
     )
+    spans = F.aggregate(parts, start, step, lambda done: done["spans"])
+    return F.when(text.rlike(sign), spans).otherwise(F.array().cast(FOUND))
 
 
 def merge(spans: list[Column]) -> Column:
-    """All tagged spans by start, then by kind."""
+    """Lists of ``(start, order, kind, end)`` as one list, by start and then by the kind's place."""
     return F.sort_array(reduce(lambda a, b: F.concat(a, b), spans))
 
 
 def listing(spans: Column) -> Column:
-    """``kind:start:end`` of each tagged span, comma-joined."""
+    """``kind:start:end`` of each span, comma-joined."""
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
