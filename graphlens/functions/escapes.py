@@ -45,7 +45,8 @@ def _decode_token(t: Column) -> Column:
     expr = None
     for written, char in SIMPLE_ESCAPES:
         expr = F.when(t == written, F.lit(char)) if expr is None else expr.when(t == written, F.lit(char))
-    cp_text = F.decode(F.unhex(F.lpad(t.substr(F.lit(3), F.lit(8)), 8, "0")), "UTF-32")
+    # The decoder takes a leading U+FEFF for a byte-order mark, so it gets one of its own to take.
+    cp_text = F.decode(F.unhex(F.concat(F.lit("0000FEFF"), F.lpad(t.substr(F.lit(3), F.lit(8)), 8, "0"))), "UTF-32")
     return expr.when(_is_code_escape(t) & ~_bad_code_point(t), cp_text).otherwise(t)
 
 

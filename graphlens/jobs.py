@@ -299,7 +299,8 @@ def profile_json_export(spark: SparkSession, folder: str) -> DataFrame:
 def statistic_csv_export(spark: SparkSession, folder: str) -> DataFrame:
     frames = _loaded_frames(spark, folder)
     out = work_folder(spark, "statistics")
-    export.write_statistics_csv(statistic_results(frames), out)
+    names = [row[0] for row in frames.datasets.select("dataset").collect()]
+    export.write_statistics_csv(statistic_results(frames), out, names)
     return export.statistics_csv_row_counts(spark, out, frames.datasets)
 
 
@@ -307,7 +308,8 @@ def statistic_csv_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Statistic CSVs written from the loaded triples, read back with typed columns."""
     frames = _loaded_frames(spark, folder)
     out = work_folder(spark, "statistics")
-    export.write_statistics_csv(statistic_results(frames), out)
+    names = [row[0] for row in frames.datasets.select("dataset").collect()]
+    export.write_statistics_csv(statistic_results(frames), out, names)
     return export.statistics_csv_rows(spark, out)
 
 

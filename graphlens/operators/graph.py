@@ -6,16 +6,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from graphlens.functions.terms import is_home
+from graphlens.operators.components import connected_components
 from graphlens.operators.frames import prepare_triples
-from graphlens.session import checkpoint_root, sized_broadcast
+from graphlens.session import sized_broadcast
 from graphlens.sources.registry import clean_home
 from graphlens.vocab import KIND_OBJECT, SAME_AS, TYPE
 
 TRIPLE_KEY = ("subject", "predicate", "object", "object_kind", "datatype", "lang")
 
 # Relative standard deviation asked of the HyperLogLog++ sketches.
-APPROX_RSD = 0.01
+APPROX_RSD = 0.005
 
 
 def distinct_triple_count(triples: DataFrame) -> DataFrame:
@@ -63,59 +63,15 @@ def interlink_counts(triples: DataFrame, registry: DataFrame) -> DataFrame:
     )
 
 
-def _both_ways(edges: DataFrame) -> DataFrame:
-    return edges.select("dataset", F.col("u").alias("x"), F.col("v").alias("y")).unionByName(
-        edges.select("dataset", F.col("v").alias("x"), F.col("u").alias("y"))
-    )
-
-
-def _large_star(edges: DataFrame) -> DataFrame:
-    both = _both_ways(edges)
-    mins = both.groupBy("dataset", "x").agg(F.min("y").alias("my")).select(
-        "dataset", "x", F.least("x", "my").alias("m")
-    )
-    out = both.join(mins, ["dataset", "x"]).where(F.col("y") > F.col("x"))
-    return out.select("dataset", F.col("y").alias("u"), F.col("m").alias("v")).distinct()
-
-
-def _small_star(edges: DataFrame) -> DataFrame:
-    low = _both_ways(edges).where(F.col("y") < F.col("x"))
-    mins = low.groupBy("dataset", "x").agg(F.min("y").alias("m"))
-    spokes = low.join(mins, ["dataset", "x"]).where(F.col("y") != F.col("m")).select(
-        "dataset", F.col("y").alias("u"), F.col("m").alias("v")
-    )
-    centre = mins.select("dataset", F.col("x").alias("u"), F.col("m").alias("v"))
-    return spokes.unionByName(centre).distinct()
-
-
-def same_as_clusters(triples: DataFrame, max_rounds: int = 100) -> DataFrame:
+def same_as_clusters(triples: DataFrame) -> DataFrame:
     """``dataset, term, cluster, size``: connected components of the undirected ``owl:sameAs`` graph.
 
-    Alternating large-star and small-star rounds (Kiveris et al., 2014) turn
-    every component into a star around its smallest term in O(log n) rounds.
-    Each round's edges are checkpointed to the shared checkpoint folder, so
-    the lineage stays short and a lost executor costs one round at most.
+    A cluster is named by its smallest term. Terms are compared within their dataset only.
     """
-    checkpoint_root(triples.sparkSession)
-    raw = triples.where((F.col("predicate") == SAME_AS) & (F.col("subject") != F.col("object")))
-    edges = raw.select(
-        "dataset",
-        F.greatest("subject", "object").alias("u"),
-        F.least("subject", "object").alias("v"),
-    ).distinct().checkpoint()
-    n = edges.count()
-    for _ in range(max_rounds):
-        nxt = _small_star(_large_star(edges)).checkpoint()
-        m = nxt.count()
-        if m == n and nxt.join(edges, ["dataset", "u", "v"], "left_anti").limit(1).count() == 0:
-            edges = nxt
-            break
-        edges, n = nxt, m
-    else:
-        raise RuntimeError(f"owl:sameAs components did not converge in {max_rounds} rounds")
-    members = edges.select("dataset", F.col("u").alias("term"), F.col("v").alias("cluster")).unionByName(
-        edges.select("dataset", F.col("v").alias("term"), F.col("v").alias("cluster"))
-    ).distinct()
+    links = triples.where((F.col("predicate") == SAME_AS) & (F.col("subject") != F.col("object")))
+    end = lambda term: F.struct("dataset", F.col(term).alias("term"))
+    found = connected_components(links.select(end("subject").alias("u"), end("object").alias("v")))
+    members = found.select("node.dataset", "node.term", F.col("component.term").alias("cluster"))
     sizes = members.groupBy("dataset", "cluster").agg(F.count(F.lit(1)).alias("size"))
     return members.join(sizes, ["dataset", "cluster"]).select(
         "dataset", "term", "cluster", F.col("size").cast("bigint")
@@ -199,7 +155,3 @@ def untyped_entity_type_guess(triples: DataFrame) -> DataFrame:
         (-F.col("b.neg")).cast("double").alias("score"),
         F.col("b.shared").cast("bigint").alias("shared_predicates"),
     )
-
-
-def home_flags(df: DataFrame, term: str) -> DataFrame:
-    return df.withColumn(f"{term}_home", is_home(term))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from graphlens.operators.statistics import BY_FIELD, STATISTICS, Statistic
+from graphlens.operators.statistics import BY_FIELD, HISTOGRAM, STATISTICS, Statistic
 from graphlens.plans.profile import flatten_profile, profile_schema, statistic_rows
 from graphlens.session import has_files
 
@@ -75,8 +75,20 @@ def write_statistic_csv(stat: Statistic, result: DataFrame, path: str, key: str
 CONCURRENT_WRITES = 8
 
 
-def write_statistics_csv(results: dict[str, DataFrame], path: str, key: str = "dataset") -> None:
-    """Every statistic of ``results`` (field -> typed result) as its own CSV folder.
+def write_empty_csv(stat: Statistic, result: DataFrame, path: str, key: str, names: list[str]) -> None:
+    """A file with only the header for each named dataset that the result has no row of."""
+    spark = result.sparkSession
+    utils = spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
+    header = spark.createDataFrame([], T.StructType(_csv_schema(stat, key).fields[:-1]))
+    found = {row[0] for row in result.where(F.col(key).isin(names)).select(key).distinct().collect()}
+    for name in names:
+        if name not in found:
+            folder = f"{path.rstrip('/')}/{stat.field}/{utils.getPartitionPathString(key, name)}"
+            header.coalesce(1).write.mode("overwrite").options(**CSV_OPTIONS).csv(folder)
+
+
+def write_statistics_csv(results: dict[str, DataFrame], path: str, names: list[str], key: str = "dataset") -> None:
+    """Every statistic of ``results`` (field -> typed result) as its own CSV folder for each named dataset.
 
     The tables are independent, so their write jobs are submitted from a few
     threads at once and run side by side on the cluster.
@@ -85,6 +97,11 @@ def write_statistics_csv(results: dict[str, DataFrame], path: str, key: str = "d
         futures = [pool.submit(write_statistic_csv, BY_FIELD[f], df, path, key) for f, df in results.items()]
         for fut in futures:
             fut.result()
+        # Only histograms can lack a dataset; every other statistic has a row for each.
+        empty = {f: df for f, df in results.items() if BY_FIELD[f].shape == HISTOGRAM}
+        futures = [pool.submit(write_empty_csv, BY_FIELD[f], df, path, key, names) for f, df in empty.items()]
+        for fut in futures:
+            fut.result()
 
 
 def read_statistic_csv(spark: SparkSession, stat: Statistic, path: str, key: str = "dataset") -> DataFrame:

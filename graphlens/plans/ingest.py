@@ -12,7 +12,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graphlens.sources import ntriples as nt
@@ -45,15 +45,30 @@ def classify_registered(lines: DataFrame, registry: DataFrame) -> Ingested:
     return Ingested(triples, quarantine)
 
 
-def write_partitioned(df: DataFrame, path: str) -> None:
+TRIPLES_SCHEMA = ", ".join(f"{c} {'bigint' if c == 'line_no' else 'string'}" for c in INGEST_COLUMNS)
+QUARANTINE_SCHEMA = "dataset_id string, file string, line_no bigint, value string"
+
+
+def write_partitioned(df: DataFrame, path: str, datasets: DataFrame) -> None:
+    """Replace the partitions of all ``datasets(dataset_id)``, also of those that have no row now.
+
+    Each gets a row that has only its id, because Spark leaves partitions alone that get no row.
+    """
+    marks = datasets.select("dataset_id").distinct()
     (
-        df.write.mode("overwrite")
+        df.unionByName(marks, allowMissingColumns=True)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("dataset_id")
         .parquet(path)
     )
 
 
+def read_partitioned(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A table written by ``write_partitioned``; ids stay strings, whatever they look like."""
+    return spark.read.schema(schema).parquet(path).where(F.col("file").isNotNull())
+
+
 def ingest(lines: DataFrame, registry: DataFrame, triples_path: str, quarantine_path: str) -> Ingested:
     """Write both tables and return them as read back from storage.
 
@@ -61,6 +76,7 @@ def ingest(lines: DataFrame, registry: DataFrame, triples_path: str, quarantine_
     (memory, then local disk) for the two writes and released afterwards.
     """
     spark = lines.sparkSession
+    registered = registry.where(F.col("paths").isNotNull())
     kept = (
         parse_registered(lines, registry)
         .where(F.col("status") != nt.STATUS_SKIPPED)
@@ -76,14 +92,15 @@ def ingest(lines: DataFrame, registry: DataFrame, triples_path: str, quarantine_
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
     try:
-        write_partitioned(nt.statements(kept).select(*INGEST_COLUMNS), triples_path)
+        write_partitioned(nt.statements(kept).select(*INGEST_COLUMNS), triples_path, registered)
         write_partitioned(
             nt.rejects(kept).select("dataset_id", "file", "line_no", F.col("line").alias("value")),
             quarantine_path,
+            registered,
         )
     finally:
         kept.unpersist()
     return Ingested(
-        spark.read.parquet(triples_path).select(*INGEST_COLUMNS),
-        spark.read.parquet(quarantine_path).select(*QUARANTINE_COLUMNS),
+        read_partitioned(spark, triples_path, TRIPLES_SCHEMA).select(*INGEST_COLUMNS),
+        read_partitioned(spark, quarantine_path, QUARANTINE_SCHEMA).select(*QUARANTINE_COLUMNS),
     )

@@ -79,6 +79,7 @@ class ManyProfiles:
     frames: Frames
     rejects: DataFrame
     results: dict
+    keys: DataFrame
 
 
 def profile_registered(lines: DataFrame, registry: DataFrame, persist: bool = True) -> ManyProfiles:
@@ -92,7 +93,7 @@ def profile_registered(lines: DataFrame, registry: DataFrame, persist: bool = Tr
     long = profile_rows(frames, keys, results).withColumnRenamed("dataset", "dataset_id")
     rows = long.join(names, "dataset_id", "inner").select(*MANY_COLUMNS)
     nested = profile_struct(frames, keys, results).withColumnRenamed("dataset", "dataset_id")
-    return ManyProfiles(rows, nested, frames, reg.rejects, results)
+    return ManyProfiles(rows, nested, frames, reg.rejects, results, keys)
 
 
 def write_many_outputs(p: ManyProfiles, out: str) -> dict[str, str]:
@@ -110,7 +111,8 @@ def write_many_outputs(p: ManyProfiles, out: str) -> dict[str, str]:
     )
     write_profiles_json(p.nested, paths["profiles"], key="dataset_id")
     results = {f: df.withColumnRenamed("dataset", "dataset_id") for f, df in p.results.items()}
-    write_statistics_csv(results, paths["statistics"], key="dataset_id")
+    names = [row[0] for row in p.keys.collect()]
+    write_statistics_csv(results, paths["statistics"], names, key="dataset_id")
     return paths
 
 
@@ -156,19 +158,25 @@ def profile_pending(
     """
     spark = lines.sparkSession
     pending = pending_rows(registry, saved, stored_ids(spark, store)).persist()
-    if pending.limit(1).count() == 0:
+    if pending.isEmpty():
         pending.unpersist()
+        record_done(registry, store, registry_out)
         return spark.createDataFrame(
             [], "dataset_id string, dataset string, field string, key string, measure string, value double"
         )
     p = profile_registered(lines, pending)
     write_profiles_json(p.nested, store, key="dataset_id")
-    done = stored_ids(spark, store).withColumn("_done", F.lit(True))
+    record_done(registry, store, registry_out)
+    return p.rows
+
+
+def record_done(registry: DataFrame, store: str, registry_out: str) -> None:
+    """Write the registry with the flag set for every dataset whose profile is in the store."""
+    done = stored_ids(registry.sparkSession, store).withColumn("_done", F.lit(True))
     flagged = registry.join(done, "dataset_id", "left").withColumn(
         "is_calculate_statistics", F.coalesce(F.col("_done"), F.col("is_calculate_statistics"))
     ).drop("_done")
     flagged.write.mode("overwrite").parquet(registry_out)
-    return p.rows
 
 
 def profile_dataset(lines: DataFrame, paths: list[str], home: list[str] | None, out: str | None = None) -> DataFrame:

@@ -22,8 +22,8 @@ LOOKUP_ENTRY_LIMIT = 10_000
 
 
 def default_name(paths: F.Column) -> F.Column:
-    """The last ``/`` segment of the first path without its last ``.`` extension."""
-    seg = F.regexp_extract(F.element_at(paths, 1), r"([^/]*)$", 1)
+    """The last ``/`` segment of the first path without its last ``.`` extension; null without paths."""
+    seg = F.regexp_extract(F.try_element_at(paths, F.lit(1)), r"([^/]*)$", 1)
     return F.regexp_replace(seg, r"\.[^.]*$", "")
 
 

@@ -89,7 +89,7 @@ def await_all(queries: list[StreamingQuery]) -> None:
 
 def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     if has_files(spark, path):
-        return spark.read.parquet(path)
+        return spark.read.schema(schema).parquet(path)
     return spark.createDataFrame([], schema)
 
 

@@ -3,7 +3,6 @@ from __future__ import annotations
 import os
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
@@ -50,10 +49,3 @@ def odd() -> str:
     if not os.path.isdir(path):
         pytest.skip("no odd tables")
     return path
-
-
-def duck(folder: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    for name in ("nt_lines", "datasets", "loaded_triples", "saved_profiles"):
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM '{folder}/{name}.parquet'")
-    return con

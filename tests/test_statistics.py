@@ -3,7 +3,7 @@ from __future__ import annotations
 import math
 
 import pytest
-from conftest import duck
+from duck_tables import duck
 
 from graphlens.operators import reference_sql
 from graphlens.operators.frames import Frames
