@@ -43,6 +43,7 @@ class Hashing:
     offsets: np.ndarray
     longest: float
     similarity: float
+    rows: int
 
     def _lengthen(self, vectors: np.ndarray) -> np.ndarray:
         x = vectors / self.longest
@@ -107,7 +108,7 @@ def fit(vectors: DataFrame, seed: int = 0) -> Hashing | None:
     slices = max(0, round(math.log(count / BUCKET_ROWS, 4))) if count > 2 * BUCKET_ROWS else 0
     random = np.random.default_rng(seed)
     directions = random.normal(size=(TABLES if slices else 1, slices, sample.shape[1] + 1))
-    return Hashing(directions, random.random(directions.shape[:2]), longest, float(np.clip(np.quantile(alike, 0.25), 0, 0.999)))
+    return Hashing(directions, random.random(directions.shape[:2]), longest, float(np.clip(np.quantile(alike, 0.25), 0, 0.999)), count)
 
 
 def usable(embedding: Column) -> Column:
@@ -135,51 +136,70 @@ def search(vectors: DataFrame, queries: DataFrame, neighbours: int = NEIGHBOURS)
     first = rows.withColumn("copy", F.dense_rank().over(order)).where(F.col("copy") <= neighbours + 1)
     distinct = first.groupBy("embedding").agg(F.sort_array(F.collect_set("vec_id")).alias("ids"))
 
+    # Whole buckets are put together into parts, where a query's finds are merged before they are shuffled.
+    parts = math.ceil(hashing.rows * len(hashing.directions) / BLOCK_ROWS)
+
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             if not batch.empty:
                 keys = hashing.buckets(np.stack(batch["embedding"]).astype(float))
-                yield batch.assign(bucket=list(keys)).explode("bucket").astype({"bucket": "int64"})
+                placed = batch.assign(bucket=list(keys)).explode("bucket").astype({"bucket": "int64"})
+                yield placed.assign(part=placed["bucket"] % parts)
 
     def visit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for start in range(0, len(batch), 100):
-                part = batch.iloc[start : start + 100]
-                keys = [hashing.probes(np.asarray(v, float)) for v in part["embedding"]]
-                yield part.assign(bucket=keys).explode("bucket").astype({"bucket": "int64"})
+            for start in range(0, len(batch), 500):
+                found = []
+                for query in batch.iloc[start : start + 500].itertuples(index=False):
+                    keys = np.unique(hashing.probes(np.asarray(query.embedding, float)))
+                    own = keys % parts
+                    found += [(query.vec_id, query.embedding, keys[own == part], part) for part in np.unique(own)]
+                yield pd.DataFrame(found, columns=["vec_id", "embedding", "buckets", "part"])
 
     path = work_folder(spark, "nearest")
     kind = "array<float>" if dict(rows.dtypes)["embedding"] == "array<float>" else "array<double>"
-    distinct.mapInPandas(place, f"embedding {kind}, ids array<long>, bucket long").write.parquet(f"{path}/index")
-    asked.mapInPandas(visit, f"vec_id long, embedding {kind}, bucket long").write.parquet(f"{path}/asked")
+    distinct.mapInPandas(place, f"embedding {kind}, ids array<long>, bucket long, part long").write.parquet(f"{path}/index")
+    asked.mapInPandas(visit, f"vec_id long, embedding {kind}, buckets array<long>, part long").write.parquet(f"{path}/asked")
     index, asked = spark.read.parquet(f"{path}/index"), spark.read.parquet(f"{path}/asked")
-    # Full buckets are cut into blocks on both sides, and every block of one side meets every one of the other.
-    blocks = lambda df, name: df.groupBy("bucket").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias(name))
-    sizes = blocks(index, "index_blocks").join(blocks(asked, "asked_blocks"), "bucket")
+    # Full parts are cut into blocks on both sides, and every block of one side meets every one of the other.
+    blocks = lambda df, name: df.groupBy("part").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias(name))
+    sizes = blocks(index, "index_blocks").join(blocks(asked, "asked_blocks"), "part")
     sizes.write.parquet(f"{path}/sizes")
     sizes = spark.read.parquet(f"{path}/sizes")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
     own = lambda c, n: F.pmod(F.xxhash64(c), F.col(n)).cast("int")
-    left = index.join(sizes, "bucket").select("bucket", own("ids", "index_blocks").alias("i"), every("asked_blocks").alias("j"), "ids", "embedding")
-    right = asked.join(sizes, "bucket").select("bucket", every("index_blocks").alias("i"), own("vec_id", "asked_blocks").alias("j"), "vec_id", "embedding")
+    left = index.join(sizes, "part").select("part", own("ids", "index_blocks").alias("i"), every("asked_blocks").alias("j"), "ids", "embedding", "bucket")
+    right = asked.join(sizes, "part").select("part", every("index_blocks").alias("i"), own("vec_id", "asked_blocks").alias("j"), "vec_id", "embedding", "buckets")
+    # One more than asked for, as the query itself may be among them.
+    most = neighbours + 1
 
     def compare(near: pd.DataFrame, asking: pd.DataFrame) -> pd.DataFrame:
+        if near.empty or asking.empty:
+            return pd.DataFrame({"query_id": [], "ids": [], "score": []})
+        x, q = (np.stack(side["embedding"]).astype(float) for side in (near, asking))
+        visits = asking["buckets"].reset_index(drop=True).explode().astype("int64")
+        askers = visits.groupby(visits).groups
         found = []
-        if len(near) and len(asking):
-            x, ids = np.stack(near["embedding"]).astype(float), near["ids"].to_numpy()
-            for start in range(0, len(asking), 256):
-                part = asking.iloc[start : start + 256]
-                q = np.stack(part["embedding"]).astype(float)
-                # One more than asked for, as the query itself may be among them.
-                most = min(len(x), neighbours + 1)
-                best = np.argpartition(-(q @ x.T), most - 1, axis=1)[:, :most]
+        for bucket, held in near.groupby("bucket").indices.items():
+            who = np.asarray(askers.get(bucket, []), np.int64)
+            for start in range(0, len(who), 256):
+                some = who[start : start + 256]
+                few = min(len(held), most)
+                best = held[np.argpartition(-(q[some] @ x[held].T), few - 1, axis=1)[:, :few]]
                 # Summed alike for every pair, so a pair gets the same score in any bucket.
-                score = (x[best] * q[:, None, :]).sum(2)
-                asks = np.repeat(part["vec_id"].to_numpy(), most)
-                found.append(pd.DataFrame({"query_id": asks, "ids": ids[best.ravel()], "score": score.ravel()}))
-        return pd.concat(found) if found else pd.DataFrame({"query_id": [], "ids": [], "score": []})
-
-    keys = ["bucket", "i", "j"]
+                score = (x[best] * q[some][:, None, :]).sum(2)
+                found.append(np.stack([np.repeat(some, few), best.ravel(), score.ravel()]))
+        if not found:
+            return pd.DataFrame({"query_id": [], "ids": [], "score": []})
+        asks, rows, score = np.concatenate(found, axis=1)
+        asks, rows = asks.astype(np.int64), rows.astype(np.int64)
+        ids = near["ids"].to_numpy()
+        merged = pd.DataFrame({"asks": asks, "first": np.array([i[0] for i in ids])[rows], "row": rows, "score": score})
+        merged = merged.drop_duplicates(["asks", "first"]).sort_values(["asks", "score", "first"], ascending=[True, False, True])
+        merged = merged[merged.groupby("asks").cumcount() < most]
+        return pd.DataFrame({"query_id": asking["vec_id"].to_numpy()[merged["asks"]], "ids": ids[merged["row"]], "score": merged["score"]})
+
+    keys = ["part", "i", "j"]
     pairs = left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInPandas(compare, "query_id long, ids array<long>, score double")
     each = pairs.select("query_id", F.explode("ids").alias("vec_id"), "score").where("query_id != vec_id")
     each = each.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
