@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from graphlens.operators import graph
+from graphlens.operators import graph, shapes
 from graphlens.operators.frames import Frames
 from graphlens.operators.statistics import compute
 from graphlens.plans import export, ingest as ingest_plan, invariants, many, stored
@@ -331,6 +331,27 @@ def profile_dataset(spark: SparkSession, folder: str, name: str = DEFAULT_PROFIL
     return many.profile_dataset(tables.lines(spark, folder), row["paths"] or [], row["home"], out)
 
 
+def class_shapes(spark: SparkSession, folder: str) -> DataFrame:
+    """Which predicates the instances of each class carry, how completely and how often."""
+    return shapes.class_shapes(tables.loaded_triples(spark, folder))
+
+
+def schema_patterns(spark: SparkSession, folder: str) -> DataFrame:
+    """How types connect in each registered dataset: subject type, predicate, object type and frequency."""
+    return shapes.schema_patterns(ntriples_ingest(spark, folder))
+
+
+def dataset_delta(
+    spark: SparkSession,
+    folder: str,
+    old: tuple[str, ...] = ("corpus/recipes-old/",),
+    new: tuple[str, ...] = ("corpus/recipes/",),
+) -> DataFrame:
+    """Statements added and removed between two versions of a dataset, each given by its paths."""
+    version = lambda paths: nt.parse_triples(reg.in_paths(tables.lines(spark, folder), list(paths)))
+    return shapes.version_delta(version(old), version(new))
+
+
 def profile_many(spark: SparkSession, folder: str) -> DataFrame:
     out = work_folder(spark, "profile-many")
     return many.profile_many(tables.lines(spark, folder), tables.registry(spark, folder), out)

@@ -10,7 +10,7 @@ before it reaches the shuffle.
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
@@ -124,43 +124,46 @@ class Frames:
 
     # -- subject grain -------------------------------------------------------
 
-    @cached_property
-    def by_subject_predicate(self) -> DataFrame:
-        """Triples and relational triples per (subject, predicate)."""
-        return self.shared(
-            self.t.groupBy("dataset", "subject", "predicate").agg(
-                F.count(F.lit(1)).alias("n"),
-                F.count_if(is_relational()).alias("n_rel"),
-            )
-        )
-
     @cached_property
     def by_subject(self) -> DataFrame:
-        """Per subject: entity flag, counts of all, relational, TYPE, LABEL, SAME_AS and non-TYPE triples, distinct predicates."""
-        sp = self.by_subject_predicate
+        """Per subject: entity flag, counts of all, relational, TYPE, LABEL, SAME_AS and non-TYPE triples, distinct predicates.
+
+        Spark drops the counts that nobody reads, and with the distinct one its extra shuffle.
+        """
         p = F.col("predicate")
         return self.shared(
-            sp.groupBy("dataset", "subject")
+            self.t.groupBy("dataset", "subject")
             .agg(
-                F.count(F.lit(1)).alias("n_pred"),
-                F.sum("n").alias("n_all"),
-                F.sum("n_rel").alias("n_rel"),
-                F.sum(F.when(p == TYPE, F.col("n")).otherwise(F.lit(0))).alias("n_type"),
-                F.sum(F.when(p == LABEL, F.col("n")).otherwise(F.lit(0))).alias("n_label"),
-                F.sum(F.when(p == SAME_AS, F.col("n")).otherwise(F.lit(0))).alias("n_same_as"),
+                F.count_distinct("predicate").alias("n_pred"),
+                F.count(F.lit(1)).alias("n_all"),
+                F.count_if(is_relational()).alias("n_rel"),
+                F.count_if(p == TYPE).alias("n_type"),
+                F.count_if(p == LABEL).alias("n_label"),
+                F.count_if(p == SAME_AS).alias("n_same_as"),
             )
             .withColumn("entity", ~is_blank("subject"))
         )
 
+    def subjects_of(self, predicate: str) -> DataFrame:
+        """``dataset, subject, n, entity`` for subjects with triples of one predicate.
+
+        A single statistic reads only that predicate's triples; a full profile has all subjects at hand.
+        """
+        if self.persist:
+            count = {TYPE: "n_type", LABEL: "n_label", SAME_AS: "n_same_as"}[predicate]
+            return self.by_subject.where(F.col(count) > 0).select("dataset", "subject", F.col(count).alias("n"), "entity")
+        own = self.t.where(F.col("predicate") == predicate).groupBy("dataset", "subject")
+        return own.agg(F.count(F.lit(1)).alias("n")).withColumn("entity", ~is_blank("subject"))
+
     # -- predicate grain -----------------------------------------------------
 
     @cached_property
     def by_predicate(self) -> DataFrame:
         """Per predicate: triples and distinct subjects."""
         return self.shared(
-            self.by_subject_predicate.groupBy("dataset", "predicate").agg(
-                F.sum("n").alias("nTriples"),
-                F.count(F.lit(1)).alias("nSubjects"),
+            self.t.groupBy("dataset", "predicate").agg(
+                F.count(F.lit(1)).alias("nTriples"),
+                F.count_distinct("subject").alias("nSubjects"),
             )
         )
 
@@ -172,8 +175,10 @@ class Frames:
     @cached_property
     def by_object(self) -> DataFrame:
         """Non-TYPE triples per object key."""
-        po = self.by_predicate_object.where(F.col("predicate") != TYPE)
-        return po.groupBy("dataset", "okey").agg(F.sum("n").alias("n"))
+        if self.persist:
+            po = self.by_predicate_object.where(F.col("predicate") != TYPE)
+            return po.groupBy("dataset", "okey").agg(F.sum("n").alias("n"))
+        return self.t.where(F.col("predicate") != TYPE).groupBy("dataset", "okey").agg(F.count(F.lit(1)).alias("n"))
 
     @cached_property
     def by_pair(self) -> DataFrame:
@@ -189,49 +194,23 @@ class Frames:
 
     # -- term roles ----------------------------------------------------------
 
-    @cached_property
-    def term_roles(self) -> DataFrame:
-        """Per term: ``out`` (subject of relational), ``inn`` (object of object_relational),
-        ``s`` (subject of any triple), ``p`` (predicate of any triple).
+    def term_roles(self, *roles: str) -> DataFrame:
+        """Per term how many triples it has each role in, for terms with any of the ``roles``.
 
-        Built from the subject and predicate aggregates and one object aggregate,
-        unioned and summed per term, so the raw triples are shuffled only once more.
+        ``out``: subject of relational, ``inn``: object of object_relational, ``s``: subject of any,
+        ``p``: predicate of any triple. Each role comes from an aggregate, so hot terms are small by then.
         """
-        subj = self.by_subject.select(
-            "dataset",
-            F.col("subject").alias("term"),
-            F.col("n_rel").alias("out"),
-            F.lit(0).cast("bigint").alias("inn"),
-            F.col("n_all").alias("s"),
-            F.lit(0).cast("bigint").alias("p"),
-        )
-        pred = self.by_predicate.select(
-            "dataset",
-            F.col("predicate").alias("term"),
-            F.lit(0).cast("bigint").alias("out"),
-            F.lit(0).cast("bigint").alias("inn"),
-            F.lit(0).cast("bigint").alias("s"),
-            F.col("nTriples").alias("p"),
-        )
-        obj = (
-            self.t.where(F.col("kind") == KIND_OBJECT)
+        sources = {
+            "out": lambda: self.by_subject.select("dataset", F.col("subject").alias("term"), F.col("n_rel").alias("n")),
+            "s": lambda: self.by_subject.select("dataset", F.col("subject").alias("term"), F.col("n_all").alias("n")),
+            "p": lambda: self.by_predicate.select("dataset", F.col("predicate").alias("term"), F.col("nTriples").alias("n")),
+            "inn": lambda: self.t.where(F.col("kind") == KIND_OBJECT)
             .groupBy("dataset", F.col("object").alias("term"))
-            .agg(F.count(F.lit(1)).alias("inn"))
-            .select(
-                "dataset",
-                "term",
-                F.lit(0).cast("bigint").alias("out"),
-                "inn",
-                F.lit(0).cast("bigint").alias("s"),
-                F.lit(0).cast("bigint").alias("p"),
-            )
-        )
-        return (
-            subj.unionByName(pred)
-            .unionByName(obj)
-            .groupBy("dataset", "term")
-            .agg(*[F.sum(c).alias(c) for c in ("out", "inn", "s", "p")])
-        )
+            .agg(F.count(F.lit(1)).alias("n")),
+        }
+        parts = [sources[role]().withColumn("role", F.lit(role)) for role in roles]
+        counts = [F.sum(F.when(F.col("role") == role, F.col("n")).otherwise(F.lit(0))).alias(role) for role in roles]
+        return reduce(DataFrame.unionByName, parts).groupBy("dataset", "term").agg(*counts)
 
     @cached_property
     def predicate_object_roles(self) -> DataFrame:

@@ -26,7 +26,9 @@ from graphlens.vocab import (
     KIND_DATATYPE,
     KIND_OBJECT,
     KIND_TYPING,
+    LABEL,
     LANGUAGE_TAG_PATTERN,
+    SAME_AS,
     TYPE,
     XSD_STRING,
 )
@@ -96,14 +98,8 @@ def _subject_summary(f: Frames) -> DataFrame:
     n_nontype = F.col("n_all") - F.col("n_type")
     return s.groupBy("dataset").agg(
         F.count_if(ent).alias("numEntities"),
-        F.count_if(ent & (F.col("n_label") > 0)).alias("nRdfsLabel"),
-        F.min(F.when(ent & (F.col("n_same_as") > 0), F.col("n_same_as"))).cast("double").alias("sa_min"),
-        F.avg(F.when(ent & (F.col("n_same_as") > 0), F.col("n_same_as"))).cast("double").alias("sa_avg"),
-        F.max(F.when(ent & (F.col("n_same_as") > 0), F.col("n_same_as"))).cast("double").alias("sa_max"),
-        F.sum("n_same_as").cast("double").alias("sa_triple"),
         F.count_if(ent & (F.col("n_same_as") > 0)).alias("withOwlSemeas"),
         F.count_if(ent & (F.col("n_same_as") == 0)).alias("withoutOwlSemeas"),
-        F.count_if(ent & (F.col("n_type") > 0)).alias("nTypedSubject"),
         F.count_if(ent & (F.col("n_type") == 0)).alias("nUntypedSubject"),
         F.min(F.when(ent & (F.col("n_rel") > 0), F.col("n_rel"))).cast("double").alias("te_min"),
         F.avg(F.when(ent & (F.col("n_rel") > 0), F.col("n_rel"))).cast("double").alias("te_avg"),
@@ -115,12 +111,14 @@ def _subject_summary(f: Frames) -> DataFrame:
         F.min(F.when(n_nontype > 0, n_nontype)).cast("double").alias("sc_min"),
         F.avg(F.when(n_nontype > 0, n_nontype)).cast("double").alias("sc_avg"),
         F.max(F.when(n_nontype > 0, n_nontype)).cast("double").alias("sc_max"),
-        F.min(F.when(F.col("n_type") > 0, F.col("n_type"))).cast("double").alias("ts_min"),
-        F.avg(F.when(F.col("n_type") > 0, F.col("n_type"))).cast("double").alias("ts_avg"),
-        F.max(F.when(F.col("n_type") > 0, F.col("n_type"))).cast("double").alias("ts_max"),
     )
 
 
+def _of_predicate(f: Frames, predicate: str, *measures: Column) -> DataFrame:
+    """Measures over the subjects with triples of one predicate; datasets without any have nulls."""
+    return f.datasets.join(f.subjects_of(predicate).groupBy("dataset").agg(*measures), "dataset", "left")
+
+
 def predicate_summary(f: Frames) -> DataFrame:
     return f.memo("predicate_summary", lambda fr: fr.shared(_predicate_summary(fr)))
 
@@ -194,7 +192,8 @@ def incoming_links(f: Frames) -> DataFrame:
 
 
 def labelled_entities(f: Frames) -> DataFrame:
-    return _select(subject_summary(f), {"nRdfsLabel": "nRdfsLabel"})
+    found = _of_predicate(f, LABEL, F.count_if("entity").alias("nRdfsLabel"))
+    return found.fillna(0)
 
 
 def typed_literals(f: Frames) -> DataFrame:
@@ -210,14 +209,8 @@ def vocabulary_usage(f: Frames) -> DataFrame:
 
 
 def same_as_links(f: Frames) -> DataFrame:
-    s = subject_summary(f)
-    return s.select(
-        "dataset",
-        F.col("sa_min").alias("min"),
-        F.col("sa_avg").alias("avg"),
-        F.col("sa_max").alias("max"),
-        F.coalesce(F.col("sa_triple"), F.lit(0.0)).alias("triple"),
-    )
+    entities = F.when(F.col("entity"), F.col("n"))
+    return _of_predicate(f, SAME_AS, *_mam(entities), F.sum("n").cast("double").alias("triple")).fillna(0, ["triple"])
 
 
 def same_as_coverage(f: Frames) -> DataFrame:
@@ -229,7 +222,7 @@ def literal_length(f: Frames) -> DataFrame:
 
 
 def typed_entities(f: Frames) -> DataFrame:
-    return _select(subject_summary(f), {"nTypedSubject": "nTypedSubject"})
+    return _of_predicate(f, TYPE, F.count_if("entity").alias("nTypedSubject")).fillna(0)
 
 
 def untyped_entities(f: Frames) -> DataFrame:
@@ -273,7 +266,7 @@ def predicate_objects(f: Frames) -> DataFrame:
 
 
 def subject_object_ratio(f: Frames) -> DataFrame:
-    r = f.term_roles.where((F.col("out") + F.col("inn")) > 0)
+    r = f.term_roles("out", "inn").where((F.col("out") + F.col("inn")) > 0)
     ratio = F.col("out") / (F.col("out") + F.col("inn"))
     agg = r.groupBy("dataset").agg(*_mam(ratio))
     return f.datasets.join(agg, "dataset", "left")
@@ -281,7 +274,7 @@ def subject_object_ratio(f: Frames) -> DataFrame:
 
 def subject_predicate_ratio(f: Frames) -> DataFrame:
     s = F.when(F.col("term").startswith(f.excluded_prefix), F.lit(0)).otherwise(F.col("s"))
-    r = f.term_roles.select("dataset", s.alias("s"), "p").where((F.col("s") + F.col("p")) > 0)
+    r = f.term_roles("s", "p").select("dataset", s.alias("s"), "p").where((F.col("s") + F.col("p")) > 0)
     agg = r.groupBy("dataset").agg(*_mam(F.col("s") / (F.col("s") + F.col("p"))))
     return f.datasets.join(agg, "dataset", "left")
 
@@ -296,7 +289,7 @@ def rare_predicates(f: Frames) -> DataFrame:
 
 
 def types_per_subject(f: Frames) -> DataFrame:
-    return _select(subject_summary(f), {"min": "ts_min", "avg": "ts_avg", "max": "ts_max"})
+    return _of_predicate(f, TYPE, *_mam(F.col("n")))
 
 
 def typing_assertion_count(f: Frames) -> DataFrame:

@@ -20,7 +20,7 @@ from graphlens.operators.frames import Frames
 from graphlens.plans.export import write_profiles_json, write_statistics_csv
 from graphlens.plans.profile import profile_rows, profile_struct, statistic_results
 from graphlens.sources import ntriples as nt
-from graphlens.sources.registry import assign_lines, default_name, namespaces_by_id
+from graphlens.sources.registry import assign_lines, default_name, in_paths, namespaces_by_id
 from graphlens.session import has_files
 
 MANY_COLUMNS = ("dataset_id", "dataset", "field", "key", "measure", "value")
@@ -190,7 +190,7 @@ def profile_dataset(lines: DataFrame, paths: list[str], home: list[str] | None,
         [("dataset", "dataset", list(paths), list(home) if home is not None else None)],
         "dataset_id string, dataset_name string, paths array<string>, home array<string>",
     )
-    p = profile_registered(lines, reg)
+    p = profile_registered(in_paths(lines, paths), reg)
     if out:
         write_many_outputs(p, out)
     return p.rows.select("field", "key", "measure", "value")

@@ -11,6 +11,8 @@ covers are dropped first, so no line is assigned twice to one row.
 from __future__ import annotations
 
 from collections import defaultdict
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -78,6 +80,12 @@ def path_entries(registry: DataFrame) -> DataFrame:
     return entries.join(covered, ["dataset_id", "entry"], "left_anti")
 
 
+def in_paths(lines: DataFrame, paths: list[str]) -> DataFrame:
+    """The lines of the files that any of the paths covers; the filter reaches the table's scan."""
+    covers = [F.col("file").startswith(p) if p.endswith("/") else F.col("file") == p for p in paths if p is not None]
+    return lines.where(reduce(or_, covers, F.lit(False)))
+
+
 def path_candidates(file: F.Column) -> F.Column:
     """The file itself and every folder prefix of it that ends in ``/``."""
     parts = F.split(file, "/")

@@ -4,6 +4,9 @@
 TYPE = "http://www.w3.org/1999/02/22-rdf-syntax-ns#type"
 LABEL = "http://www.w3.org/2000/01/rdf-schema#label"
 SAME_AS = "http://www.w3.org/2002/07/owl#sameAs"
+# The types of IRIs and of plain literals that state none.
+THING = "http://www.w3.org/2002/07/owl#Thing"
+LITERAL = "http://www.w3.org/2000/01/rdf-schema#Literal"
 XSD_STRING = "http://www.w3.org/2001/XMLSchema#string"
 
 # Terms under this prefix take no subject role in the subject/predicate ratio
