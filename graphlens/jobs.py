@@ -17,7 +17,7 @@ from graphlens.operators import graph, shapes
 from graphlens.operators.frames import Frames
 from graphlens.operators.statistics import compute
 from graphlens.plans import export, ingest as ingest_plan, invariants, many, stored
-from graphlens.plans.profile import flatten_profile, profile_rows, profile_struct, statistic_results
+from graphlens.plans.profile import profile_rows, profile_struct, statistic_results
 from graphlens.session import work_folder
 from graphlens.sources import ntriples as nt
 from graphlens.sources import registry as reg
@@ -341,6 +341,11 @@ def schema_patterns(spark: SparkSession, folder: str) -> DataFrame:
     return shapes.schema_patterns(ntriples_ingest(spark, folder))
 
 
+def dangling_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Links into registered datasets whose targets those datasets never describe."""
+    return graph.dangling_links(ntriples_ingest(spark, folder), tables.registry(spark, folder))
+
+
 def dataset_delta(
     spark: SparkSession,
     folder: str,
@@ -394,12 +399,3 @@ def profile_diff(spark: SparkSession, folder: str) -> DataFrame:
     registry = tables.registry(spark, folder)
     current = many.profile_registered(tables.lines(spark, folder), registry).rows
     return stored.profile_diff(current, registry, tables.saved_profiles(spark, folder))
-
-
-def nested_profiles(spark: SparkSession, folder: str) -> DataFrame:
-    """One nested profile row per loaded dataset (the shape written as JSON)."""
-    return profile_struct(_loaded_frames(spark, folder))
-
-
-def flattened(nested: DataFrame) -> DataFrame:
-    return flatten_profile(nested)

@@ -3,12 +3,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from graphlens.operators.components import connected_components
 from graphlens.operators.frames import prepare_triples
-from graphlens.session import sized_broadcast
 from graphlens.sources.registry import clean_home
 from graphlens.vocab import KIND_OBJECT, SAME_AS, TYPE
 
@@ -39,30 +38,52 @@ def top_subjects(triples: DataFrame, k: int = 10) -> DataFrame:
     return ranked.where(F.col("rank") <= k).select("dataset", "subject", "n_triples", F.col("rank").cast("int"))
 
 
+def home_entries(registry: DataFrame, name: str) -> Column:
+    """Every home namespace with its owner, ``array<struct<owner, ns>>``, as one value for all rows of a query.
+
+    It grows with the registry only, and spares comparing terms with namespaces in a join.
+    """
+    rows = registry.where(F.col(name).isNotNull())
+    entries = rows.select(F.col(name).alias("owner"), F.explode(clean_home(F.col("home"))).alias("ns"))
+    return entries.agg(F.collect_set(F.struct("owner", "ns"))).scalar()
+
+
+def with_owners(objects: DataFrame, entries: Column) -> DataFrame:
+    """``objects`` with ``owners``: those of all namespaces that the column ``object`` contains, each once."""
+    home = F.filter("entries", lambda e: F.col("object").contains(e["ns"]))
+    owners = F.array_distinct(F.transform(home, lambda e: e["owner"]))
+    return objects.withColumn("entries", entries).withColumn("owners", owners).drop("entries")
+
+
 def interlink_counts(triples: DataFrame, registry: DataFrame) -> DataFrame:
     """``dataset, target, links``: object_relational triples of a dataset whose object is home
     for another registered name and not home for the dataset itself."""
     t = prepare_triples(triples).where(F.col("kind") == KIND_OBJECT)
     objects = t.groupBy("dataset", "object").agg(F.count(F.lit(1)).alias("n"))
-    entries = sized_broadcast(
-        registry.where(F.col("dataset_name").isNotNull())
-        .select(F.col("dataset_name").alias("target"), F.explode(clean_home(F.col("home"))).alias("ns"))
-        .distinct()
-    )
-    hits = (
-        objects.join(entries, F.col("object").contains(F.col("ns")), "inner")
-        .select("dataset", "object", "n", "target")
-        .distinct()
-    )
-    own = hits.where(F.col("target") == F.col("dataset")).select("dataset", "object")
-    foreign = hits.where(F.col("target") != F.col("dataset")).join(own, ["dataset", "object"], "left_anti")
+    found = with_owners(objects, home_entries(registry, "dataset_name"))
+    foreign = found.where(~F.array_contains("owners", F.col("dataset")))
     return (
-        foreign.groupBy("dataset", "target")
+        foreign.select("dataset", F.explode("owners").alias("target"), "n")
+        .groupBy("dataset", "target")
         .agg(F.sum("n").cast("bigint").alias("links"))
-        .where(F.col("links") > 0)
     )
 
 
+def dangling_links(triples: DataFrame, registry: DataFrame) -> DataFrame:
+    """``dataset_id, target_id, object, links``: links to terms that the dataset they belong to never describes.
+
+    Reads classified triples with ``dataset_id``. An object belongs to every file-based dataset that has it in
+    a home namespace, the linking one included, and is described by a triple with it as subject. Links and
+    subjects are both made distinct before they meet, so a hub on either side is one row.
+    """
+    links = triples.where(F.col("kind") == KIND_OBJECT).groupBy("dataset_id", "object").agg(F.count("*").alias("links"))
+    targets = home_entries(registry.where(F.col("paths").isNotNull()), "dataset_id")
+    wanted = with_owners(links, targets).select("dataset_id", F.explode("owners").alias("target_id"), "object", "links")
+    described = triples.select(F.col("dataset_id").alias("target_id"), F.col("subject").alias("object")).distinct()
+    missing = wanted.join(described, ["target_id", "object"], "left_anti")
+    return missing.select("dataset_id", "target_id", "object", "links")
+
+
 def same_as_clusters(triples: DataFrame) -> DataFrame:
     """``dataset, term, cluster, size``: connected components of the undirected ``owl:sameAs`` graph.
 
@@ -138,7 +159,7 @@ def untyped_entity_type_guess(triples: DataFrame) -> DataFrame:
         "dataset", "sig", F.size("sig").alias("n_pred"), F.explode("sig").alias("predicate")
     )
     scored = (
-        sig_preds.join(sized_broadcast(usage), ["dataset", "predicate"])
+        sig_preds.join(usage, ["dataset", "predicate"])
         .groupBy("dataset", "sig", "n_pred", "type")
         .agg(F.sum("share").alias("s"), F.count(F.lit(1)).alias("shared"))
         .select("dataset", "sig", "type", (F.col("s") / F.col("n_pred")).alias("score"), "shared")

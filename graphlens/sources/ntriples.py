@@ -39,6 +39,9 @@ _REWRITE = _SEP + "$1" + _SEP + "$2" + _SEP + "$6" + _SEP + "$7" + _SEP + "$3$4$
 # A blank line, or one whose first non-space character is '#'.
 SKIP_PATTERN = r"(?s)^[ \t]*+(?:#.*)?\z"
 
+# Suffixes of the compressed files that Spark's text source reads.
+COMPRESSED = r"\.(?:gz|bz2|deflate|lz4|snappy|zst)$"
+
 STATUS_SKIPPED = "skipped"
 STATUS_STATEMENT = "statement"
 STATUS_REJECTED = "rejected"
@@ -46,15 +49,21 @@ STATUS_REJECTED = "rejected"
 TRIPLE_COLUMNS = ("subject", "predicate", "object", "object_kind", "datatype", "lang")
 
 
-def scan_files(spark: SparkSession, paths: list[str] | str) -> DataFrame:
-    """Read N-Triples files (plain or compressed) as ``file, value`` lines.
+def scan_files(spark: SparkSession, folder: str) -> DataFrame:
+    """All N-Triples files under a folder, plain or compressed, as ``file, line_no, value`` lines.
 
-    Spark's text source does not expose the position of a line inside its
-    file, so ``line_no`` is null here; tables of lines that carry one keep it.
+    ``file`` is the path below the folder without a compression suffix, as registries list it. Only a line
+    feed ends a line. Spark's text source does not tell a line's place in its file, so ``line_no`` is null.
     """
-    df = spark.read.text(paths)
-    return df.select(
-        F.col("_metadata.file_path").alias("file"),
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    root = files.makeQualified(path).toUri().getPath().rstrip("/") + "/"
+    # The path comes as a URI, in which a plus stands for itself.
+    whole = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    below = F.substring(whole, F.instr(whole, root) + len(root), F.length(whole))
+    lines = spark.read.option("recursiveFileLookup", True).option("lineSep", "\n").text(folder)
+    return lines.select(
+        F.regexp_replace(below, COMPRESSED, "").alias("file"),
         F.lit(None).cast("bigint").alias("line_no"),
         F.col("value"),
     )

@@ -36,6 +36,7 @@ ASSERTION_COUNT_SCHEMA = (
     "dataset_id string, statements bigint, rejected bigint, typing bigint, dt_relational bigint, "
     "object_relational bigint, bnode_triple bigint, entities bigint"
 )
+FILE_COUNT_SCHEMA = "file string, statements bigint, rejected bigint"
 PREDICATE_COUNT_SCHEMA = "dataset_id string, predicate string, nTriples bigint"
 INGEST_SCHEMA = (
     "dataset_id string, file string, line_no bigint, subject string, predicate string, object string, "
@@ -163,6 +164,33 @@ def read_predicate_counts(spark: SparkSession, out: str) -> DataFrame:
     return _read_or_empty(spark, out, PREDICATE_COUNT_SCHEMA).select("dataset_id", "predicate", "nTriples")
 
 
+# -- statements and rejected lines per file ----------------------------------------------------
+
+
+def file_counts(lines: DataFrame) -> DataFrame:
+    """``file, statements, rejected`` for every file, registered or not. Batch or stream."""
+    parsed = nt.parse_lines(lines.select("file", "line_no", "value"))
+    return parsed.groupBy("file").agg(
+        F.count_if(F.col("status") == nt.STATUS_STATEMENT).alias("statements"),
+        F.count_if(F.col("status") == nt.STATUS_REJECTED).alias("rejected"),
+    )
+
+
+def start_file_counts(
+    lines: DataFrame,
+    out: str,
+    checkpoint: str,
+    available_now: bool = True,
+    interval: str = "1 minute",
+) -> list[StreamingQuery]:
+    """Keep ``out`` equal to the counts of each file so far, so that a bad upload shows while it lands."""
+    return [_complete_snapshot(file_counts(lines), out, f"{checkpoint}/files", available_now, interval)]
+
+
+def read_file_counts(spark: SparkSession, out: str) -> DataFrame:
+    return _read_or_empty(spark, out, FILE_COUNT_SCHEMA)
+
+
 # -- per-dataset assertion counts ------------------------------------------------------------
 
 

@@ -1,7 +1,6 @@
 from __future__ import annotations
 
 import gzip
-import os
 
 import pytest
 from ntriples_reference import kind_of, parse_line
@@ -134,10 +133,14 @@ def test_gzip_and_crlf_files(spark, tmp_path):
     plain.write_bytes(f"{S} {P} <http://e/o> .\r\n# c\r\n".encode())
     with gzip.open(tmp_path / "b.nt.gz", "wb") as fh:
         fh.write(f'{S} {P} "x"@en .\n'.encode())
-    lines = nt.scan_files(spark, [str(plain), str(tmp_path / "b.nt.gz")])
+    odd_name = tmp_path / "in" / "a b+c%20.nt"
+    odd_name.parent.mkdir()
+    odd_name.write_bytes(f'# one\rline\n{S} {P} "y" .'.encode())
+    lines = nt.scan_files(spark, str(tmp_path))
+    assert lines.count() == 5
     triples = nt.parse_triples(lines).collect()
-    assert sorted(t["object"] for t in triples) == ["http://e/o", "x"]
-    assert all(os.path.basename(t["file"]) in {"a.nt", "b.nt.gz"} for t in triples)
+    assert sorted(t["object"] for t in triples) == ["http://e/o", "x", "y"]
+    assert {t["file"] for t in triples} == {"a.nt", "b.nt", "in/a b+c%20.nt"}
 
 
 @pytest.mark.parametrize("value", ['"a\\u12"', '"\\UFFFFFFFF"', '"\\uD800"'])

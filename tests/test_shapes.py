@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 
+from graphlens.operators.graph import dangling_links
 from graphlens.operators.shapes import schema_patterns, version_delta
 from graphlens.sources import ntriples as nt
 from graphlens.sources.registry import in_paths
@@ -52,3 +53,25 @@ def test_version_delta(spark):
     assert found == {("removed", "b", None), ("added", "b", "en")}
     assert version_delta(version("old/"), version("old/")).count() == 0
     assert version_delta(version("old/"), version()).count() == 2
+
+
+def test_dangling_links(spark):
+    registry = spark.createDataFrame(
+        [("1", ["a/"], ["a.test"]), ("2", ["b/"], ["b.test/", None]), ("3", ["none/"], ["b.test/x"]), ("4", None, ["b.test"]), ("5", [], None)],
+        "dataset_id string, paths array<string>, home array<string>",
+    )
+    links = [
+        ("1", "http://a.test/1", "http://b.test/x"),
+        ("1", "http://a.test/1", "http://b.test/x"),
+        ("1", "http://a.test/1", "http://b.test/y"),
+        ("1", "http://a.test/1", "http://a.test/2"),
+        ("1", "http://a.test/1", "http://a.test/1"),
+        ("2", "http://b.test/y", "http://elsewhere.test/"),
+    ]
+    triples = spark.createDataFrame(links, "dataset_id string, subject string, object string").selectExpr("*", "'object_relational' AS kind")
+    found = {tuple(r) for r in dangling_links(triples, registry).collect()}
+    assert found == {
+        ("1", "2", "http://b.test/x", 2),
+        ("1", "3", "http://b.test/x", 2),
+        ("1", "1", "http://a.test/2", 1),
+    }

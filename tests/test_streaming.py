@@ -105,6 +105,12 @@ def test_predicate_counts_stream_equals_batch(spark, registry, drops):
     assert row.nTriples == 3
 
 
+def test_file_counts_stream_covers_unregistered_files(spark, drops):
+    root = _run_with_restarts(spark, drops, lambda s, r: jobs.start_file_counts(s, f"{r}/out", f"{r}/ckpt"))
+    got = {tuple(r) for r in jobs.read_file_counts(spark, f"{root}/out").collect()}
+    assert got == {("in/a/x.nt", 4, 1), ("in/a/y.nt", 3, 0), ("in/b.nt", 2, 1), ("in/c.nt", 1, 0)}
+
+
 def test_ingest_stream_writes_each_file_once(spark, registry, drops):
     root = _run_with_restarts(
         spark,
