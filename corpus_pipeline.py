@@ -35,13 +35,14 @@ def safe_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Repeat and order documents as the sources' weights ask."""
-    return training_order(docs)
+    """Repeat and order documents as the sources' weights ask; ``position`` keeps the order across files."""
+    return training_order(docs, "position")
 
 
 def encoded_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Encode every text; the tokenizer file lies in the folder that TOKENIZER_DIR names."""
-    return encode_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return encode_documents(docs, path, carried=("position",))
 
 
 STAGES = [

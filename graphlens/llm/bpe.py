@@ -238,13 +238,13 @@ def tokenizer_columns(path: str):
     return encode, decode
 
 
-def encode_documents(docs: DataFrame, path: str, text: str = "text") -> DataFrame:
-    """``doc_id, ids`` for every row: the token ids of its whole text.
+def encode_documents(docs: DataFrame, path: str, text: str = "text", carried: tuple[str, ...] = ()) -> DataFrame:
+    """``doc_id, ids`` for every row, then the carried columns: the token ids of its whole text.
 
     Null and empty texts have an empty list. Repeated rows are encoded alike; other columns are ignored.
     """
     encode, _ = tokenizer_columns(path)
-    return docs.select("doc_id", encode(F.col(text)).alias("ids"))
+    return docs.select("doc_id", encode(F.col(text)).alias("ids"), *carried)
 
 
 def token_digests(docs: DataFrame, path: str) -> DataFrame:

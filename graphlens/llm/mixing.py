@@ -106,9 +106,13 @@ def mix(docs: DataFrame) -> DataFrame:
     )
 
 
-def training_order(docs: DataFrame) -> DataFrame:
+def training_order(docs: DataFrame, position: str | None = None) -> DataFrame:
     """The mix itself: the columns of ``docs``, a row for each use of a document, in training order.
 
+    Files written from the result lose this order when they are read again. With ``position`` given, a further
+    column of that name holds each row's moment of training (0 to 1); sorting by it, then by ``doc_id``,
+    restores the order.
+
     A document due twice appears twice, at the moments when its words are due. The last use of a source may
     be cut after the words that its target still asks for; the cut keeps the text's start up to that word.
     """
@@ -120,5 +124,6 @@ def training_order(docs: DataFrame) -> DataFrame:
         F.array_join(F.slice(F.regexp_extract_all("row.text", F.lit(rf"[\x20\x09-\x0D]*+{WORD}"), F.lit(0)), F.lit(1), words.cast("int")), "")
     )
     placed = uses.select("row", text.alias("cut"), due(share, F.col("knots")).alias("place"))
-    placed = placed.repartitionByRange("place", F.xxhash64("row.doc_id")).sortWithinPartitions("place", "row.doc_id")
-    return placed.select(*[F.col("cut").alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])
+    placed = placed.repartitionByRange("place", "row.doc_id").sortWithinPartitions("place", "row.doc_id")
+    columns = [F.col("cut").alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns]
+    return placed.select(*columns, *([F.col("place").alias(position)] if position else []))
