@@ -1,14 +1,15 @@
-"""Rules that reject documents which don't look like text of any known language.
+"""Rules that reject documents which don't look like text of any language in the table.
 
-Each language has a reference: the mean share of character classes and of common words over all its
-documents. A document's own shares are compared with every reference by Jensen-Shannon distance; one that is
-far from all of them is markup, shouting, a word list or noise. Short texts have unsteady shares, so each
-comparison has a least length. Two plain rules come first: too few words, and too much repetition.
+Each language has a reference: the mean share of character classes and of its common words over all its
+documents. The common words are those that most of its documents use. A document's own shares are compared
+with every reference by Jensen-Shannon distance; one that is far from all of them is markup, shouting, a word
+list or noise. Short texts have unsteady shares, so each comparison has a least length. Two plain rules come
+first: too few words, and too much repetition.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from graphlens.llm.columns import let
@@ -18,14 +19,8 @@ SPACE = r"[\x20\x09-\x0D]+"
 SYMBOL = r"[#*$%&|<>]"
 CAPITAL = r"[A-ZÀ-Þ]"
 
-# Frequent function words of each language, as plain text.
-COMMON_WORDS = {
-    "en": "the of and to in",
-    "fr": "de la le et les",
-    "es": "de la que el en",
-    "de": "der die und in den",
-}
-WORDS = tuple(sorted({w for words in COMMON_WORDS.values() for w in words.split()}))
+# Common words of each language, and the documents it needs for a steady reference.
+COMMON_WORDS, REFERENCE_DOCS = 5, 10
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 # Jensen-Shannon distances (0 to 1) beyond which a text is rejected, and the words from which each is asked.
@@ -59,20 +54,48 @@ def repeated_words(words: Column) -> Column:
     return let(F.slice(window, F.lit(1), F.greatest(F.size(words) - 2, F.lit(0))), count)
 
 
-def common_words(words: Column) -> Column:
-    """How often each common word occurs.
+def words_of(text: Column) -> Column:
+    """The words between ASCII white space."""
+    return F.array_remove(F.split(text, SPACE), "")
+
+
+def languages(docs: DataFrame) -> dict[str, list[str]]:
+    """The common words of each language that has enough documents, those in most documents first.
+
+    Documents too short for any comparison don't count.
+    """
+    words = docs.where(F.col("lang").isNotNull()).select("lang", words_of(F.col("text")).alias("words"))
+    words = words.where(F.size("words") >= CHARACTER_WORDS)
+    # The empty word stands in every document once, so its count is that of the documents.
+    used = words.select("lang", F.explode(F.array_distinct(F.concat(F.array(F.lit("")), "words"))).alias("word"))
+    counts = used.groupBy("lang", "word").count().where((F.col("word") == "") | F.col("word").rlike(r"^[\p{L}\p{M}]+$"))
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.col("word") != "", F.desc("count"), "word"))
+    top = counts.withColumn("rank", rank).where(F.col("rank") <= COMMON_WORDS + 1)
+    found: dict[str, list[str]] = {}
+    for row in top.orderBy("lang", "rank").collect():
+        if row["word"]:
+            if row["lang"] in found:
+                found[row["lang"]].append(row["word"])
+        elif row["count"] >= REFERENCE_DOCS:
+            found[row["lang"]] = []
+    return found
+
+
+def common_words(words: Column, common: list[str]) -> Column:
+    """How often each of the ``common`` words occurs.
 
     Only words short enough are looked at. They are joined with two spaces between them, so that neighbours
     don't share one, and searched as text: what is gone after a word's removal tells its count.
     """
-    longest = max(map(len, WORDS))
+    sizes = [len(w.encode()) for w in common]
+    longest = max(sizes, default=0)
     gone = lambda t, w: F.octet_length(t) - F.octet_length(F.replace(t, F.lit(f" {w} "), F.lit("")))
     short = F.filter(words, lambda w: F.octet_length(w) <= longest)
     joined = F.concat(F.lit(" "), F.array_join(short, "  "), F.lit(" "))
-    return let(joined, lambda t: F.array(*[(gone(t, w) / (len(w) + 2)).cast("int") for w in WORDS]))
+    return let(joined, lambda t: F.array(*[(gone(t, w) / (n + 2)).cast("int") for w, n in zip(common, sizes, strict=True)]).cast("array<int>"))
 
 
-def measure(docs: DataFrame, carried: list[str]) -> DataFrame:
+def measure(docs: DataFrame, carried: list[str], common: list[str]) -> DataFrame:
     """Counts and shares of every text, beside ``row`` with the carried columns; each text is read once.
 
     The result is written to the shared work folder, because the references need all documents before the
@@ -84,12 +107,12 @@ def measure(docs: DataFrame, carried: list[str]) -> DataFrame:
         F.size(w).alias("n_words"),
         F.length(F.array_join(w, "")).alias("word_chars"),
         repeated_words(w).alias("n_repeat_words"),
-        common_words(w).alias("common"),
+        common_words(w, common).alias("common"),
     )
     rows = docs.select(
         F.struct(*[F.col(f"`{c}`") for c in carried]).alias("row"),
         "lang",
-        let(F.array_remove(F.split(text, SPACE), ""), in_words).alias("of"),
+        let(words_of(text), in_words).alias("of"),
         let(lines, lambda rows: F.size(rows) - F.size(F.array_distinct(rows))).alias("n_dup_lines"),
         F.regexp_count(text, F.lit(SYMBOL)).alias("n_symbols"),
         F.regexp_count(text, F.lit(CAPITAL)).alias("capitals"),
@@ -109,21 +132,30 @@ def measure(docs: DataFrame, carried: list[str]) -> DataFrame:
         "n_dup_lines",
         "of.n_repeat_words",
         shares(classes, F.col("chars")).alias("characters_share"),
-        shares(F.col("of.common"), F.col("of.n_words")).alias("words_share"),
+        F.col("of.common").alias("common"),
     )
     path = work_folder(docs.sparkSession, "quality")
     measured.write.parquet(path)
     return docs.sparkSession.read.parquet(path)
 
 
-def language_references(measured: DataFrame) -> list[dict[str, list[float]]]:
-    """Mean shares over all documents of each known language that the table holds."""
-    mean = lambda name, n: F.array(*[F.avg(F.get(F.col(name), F.lit(i))) for i in range(n)]).alias(name)
-    rows = measured.where(F.col("lang").isin(*COMMON_WORDS) & (F.col("n_words") >= CHARACTER_WORDS))
-    means = rows.groupBy("lang").agg(
-        mean("characters_share", 5), mean("words_share", len(WORDS) + 1)
+def words_share(places: list[int]) -> Column:
+    """The shares of the common words at these places, and of all other words."""
+    return shares(F.array(*[F.get("common", F.lit(i)) for i in places]).cast("array<int>"), F.col("n_words"))
+
+
+def language_references(measured: DataFrame, places: dict[str, list[int]]) -> list[dict[str, list[float]]]:
+    """Mean shares over all documents of each language, whose common words stand at ``places``."""
+    mean = lambda own, n: F.array(*[F.avg(F.get(own, F.lit(i))) for i in range(n)])
+    # Languages may differ in their number of common words; the places beyond it stay null.
+    own = F.coalesce(*[F.when(F.col("lang") == lang, words_share(at)) for lang, at in places.items()], F.lit(None))
+    rows = measured.where(F.col("lang").isin(*places) & (F.col("n_words") >= CHARACTER_WORDS))
+    means = rows.select("lang", "characters_share", own.alias("words_share")).groupBy("lang").agg(
+        mean(F.col("characters_share"), 5).alias("characters_share"),
+        mean(F.col("words_share"), COMMON_WORDS + 1).alias("words_share"),
     )
-    return [r.asDict() for r in means.orderBy("lang").collect()]
+    cut = lambda r: {**r.asDict(), "words_share": r["words_share"][: len(places[r["lang"]]) + 1]}
+    return [cut(r) for r in means.orderBy("lang").collect()]
 
 
 def divergence(own: Column, reference: list[float]) -> Column:
@@ -137,15 +169,20 @@ def judge_documents(docs: DataFrame, carried: list[str]) -> DataFrame:
     """``row, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed, kept`` and distances.
 
     ``row`` holds the carried columns of ``docs``, so they can't clash with the others. ``docs`` needs ``text``
-    and ``lang``; a null text counts as empty and is rejected as too short. The language column only serves to
-    build the references: each text is compared with all of them, and its nearest one counts. Where no
-    document has a known language, only the plain rules apply. Repeated rows are judged alike.
+    and ``lang``; a null text counts as empty and is rejected as too short. A text is compared with the
+    references of all languages, and its nearest one counts, so a wrong language does no harm. Where the
+    language is null or has too few documents for a reference, the distances are null and only the plain rules
+    apply. Repeated rows are judged alike.
     """
-    rows = measure(docs, carried)
-    references = language_references(rows)
-    nearest = lambda own: F.array_min(F.array(*[divergence(F.col(own), r[own]) for r in references]).cast("array<double>"))
-    rows = rows.withColumn("character_distance", nearest("characters_share"))
-    rows = rows.withColumn("word_distance", nearest("words_share"))
+    found = languages(docs)
+    common = sorted({w for words in found.values() for w in words})
+    places = {lang: [common.index(w) for w in words] for lang, words in found.items()}
+    rows = measure(docs, carried, common)
+    references = language_references(rows, places) if places else []
+    known = F.col("lang").isin(*places)
+    nearest = lambda each: F.when(known, F.array_min(F.array(*map(each, references)).cast("array<double>")))
+    rows = rows.withColumn("character_distance", nearest(lambda r: divergence(F.col("characters_share"), r["characters_share"])))
+    rows = rows.withColumn("word_distance", nearest(lambda r: divergence(words_share(places[r["lang"]]), r["words_share"])))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     strange = lambda name, most, least: F.coalesce((F.col("n_words") >= least) & (F.col(name) > most), F.lit(False))
     foreign = strange("character_distance", MAX_CHARACTER_DISTANCE, CHARACTER_WORDS) | strange(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import random
 import re
 
 import pyarrow as pa
@@ -99,6 +100,21 @@ def test_quality_rules(spark):
     assert quality_rules.quality_report(_docs(spark, texts).limit(0)).count() == 0
 
 
+def test_clean_texts_of_any_language_are_kept(spark):
+    common = {"ru": "и в не на что", "sw": "ya na wa kwa ni", "en": "the of and to in"}
+    letters = {"ru": "бгдёжзклмнпрст", "sw": "abdghjklmnpstu", "en": "abcdefghijklmn"}
+    rows = []
+    for lang, words in common.items():
+        for i in range(12):
+            draw = random.Random(f"{lang}{i}")
+            text = " ".join(draw.choice(words.split()) if k % 4 == 0 else "".join(draw.choices(letters[lang], k=6)) for k in range(240))
+            rows.append((text, lang))
+    rows += [(rows[0][0], "rare"), (rows[0][0], None)]
+    menu = " ".join("".join(random.Random(k).choices(letters["en"], k=6)) for k in range(240))
+    docs = spark.createDataFrame([(i, *r) for i, r in enumerate([*rows, (menu, "en")])], "doc_id long, text string, lang string")
+    assert {r.doc_id for r in quality_rules.keep_good(docs).collect()} == set(range(len(rows)))
+
+
 def test_quality_classifier_on_held_out_texts(spark):
     good = [f"Day {i}: the river rose, and people of the town {i * 7} went up to the hill." * (1 + i % 3) for i in range(240)]
     bad = [f"BUY!! NOW!! {i} $$$ %%% " * 9 for i in range(60)]
