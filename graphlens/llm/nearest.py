@@ -32,7 +32,8 @@ BUCKET_ROWS, BLOCK_ROWS = 3_000, 16_000
 FIT_ROWS = 8_000
 SLICE = 1.0
 REACH = 3
-MOST_PROBES = 20_000
+# Buckets that a query should visit in a table at most, and the queries for which this is tried out.
+MOST_PROBES, TRIED = 20_000, 20
 
 
 @dataclass(frozen=True)
@@ -60,24 +61,38 @@ class Hashing:
 
         A neighbour's place across a direction is the query's, drawn to the middle by its similarity, with a
         normal spread. The chance of a bucket is the product over its slices; unlikely beginnings are dropped
-        as the buckets are put together, slice by slice.
+        as the buckets are put together, slice by slice. If the rest falls short of the wanted chance, more
+        are kept.
         """
-        q = np.append(query / np.linalg.norm(query), 0.0)
-        spread = math.sqrt(max(1e-6, 1 - self.similarity**2))
         found = []
-        for table, (d, o) in enumerate(zip(self.directions, self.offsets, strict=True)):
-            chance, slices = np.ones(1), np.zeros((1, 0), np.int64)
-            for middle, offset in zip(self.similarity * (d @ q), o, strict=True):
-                near = math.floor(middle / SLICE + offset) + np.arange(-REACH, REACH + 2)
-                below = np.array([math.erf(((n - offset) * SLICE - middle) / spread / math.sqrt(2)) / 2 for n in near])
-                chance = (chance[:, None] * np.diff(below)[None, :]).ravel()
-                slices = np.hstack([np.repeat(slices, len(near) - 1, axis=0), np.tile(near[:-1], len(slices))[:, None]])
-                best = np.argsort(-chance)[:MOST_PROBES]
-                chance, slices = chance[best], slices[best]
-            each = 1 - (1 - WANTED) ** (1 / len(self.directions))
-            found.append(bucket_key(table, slices[: int(np.searchsorted(np.cumsum(chance), each)) + 1]))
+        for table in range(len(self.directions)):
+            most = MOST_PROBES
+            while (slices := self._likeliest(query, table, most)) is None:
+                most *= 4
+            found.append(bucket_key(table, slices))
         return np.concatenate(found)
 
+    def _likeliest(self, query: np.ndarray, table: int, most: int) -> np.ndarray | None:
+        """The slices of the likeliest buckets that reach the wanted chance; None if ``most`` are too few."""
+        q = np.append(query / np.linalg.norm(query), 0.0)
+        spread = math.sqrt(max(1e-6, 1 - self.similarity**2))
+        chance, slices, dropped = np.ones(1), np.zeros((1, 0), np.int64), False
+        for middle, offset in zip(self.similarity * (self.directions[table] @ q), self.offsets[table], strict=True):
+            near = math.floor(middle / SLICE + offset) + np.arange(-REACH, REACH + 2)
+            below = np.array([math.erf(((n - offset) * SLICE - middle) / spread / math.sqrt(2)) / 2 for n in near])
+            chance = (chance[:, None] * np.diff(below)[None, :]).ravel()
+            slices = np.hstack([np.repeat(slices, len(near) - 1, axis=0), np.tile(near[:-1], len(slices))[:, None]])
+            best = np.argsort(-chance)[:most]
+            dropped |= len(best) < len(chance)
+            chance, slices = chance[best], slices[best]
+        each = 1 - (1 - WANTED) ** (1 / len(self.directions))
+        enough = int(np.searchsorted(np.cumsum(chance), each)) + 1
+        return None if dropped and enough > len(chance) else slices[:enough]
+
+    def fits(self, queries: np.ndarray) -> bool:
+        """Whether these queries reach the wanted chance within ``MOST_PROBES`` buckets of every table."""
+        return all(self._likeliest(q, t, MOST_PROBES) is not None for q in queries for t in range(len(self.directions)))
+
 
 def bucket_key(table: int, slices: np.ndarray) -> np.ndarray:
     """One number for a table and the slices across its directions."""
@@ -106,9 +121,22 @@ def fit(vectors: DataFrame, seed: int = 0) -> Hashing | None:
     alike = -np.sort(-(asked @ sample.T / longest), axis=1)[:, rank]
     # Buckets shrink about fourfold with each slice of unit width.
     slices = max(0, round(math.log(count / BUCKET_ROWS, 4))) if count > 2 * BUCKET_ROWS else 0
-    random = np.random.default_rng(seed)
-    directions = random.normal(size=(TABLES if slices else 1, slices, sample.shape[1] + 1))
-    return Hashing(directions, random.random(directions.shape[:2]), longest, float(np.clip(np.quantile(alike, 0.25), 0, 0.999)), count)
+    return choose(asked[:TRIED], slices, longest, float(np.clip(np.quantile(alike, 0.25), 0, 0.999)), count, seed)
+
+
+def choose(asked: np.ndarray, slices: int, longest: float, similarity: float, rows: int, seed: int = 0) -> Hashing:
+    """Random directions for at most so many slices.
+
+    Each slice multiplies the buckets that a query has to visit. There are fewer slices, and so larger buckets,
+    if the queries in ``asked`` would have to visit too many.
+    """
+    while True:
+        random = np.random.default_rng(seed)
+        directions = random.normal(size=(TABLES if slices else 1, slices, asked.shape[1] + 1))
+        hashing = Hashing(directions, random.random(directions.shape[:2]), longest, similarity, rows)
+        if not slices or hashing.fits(asked):
+            return hashing
+        slices -= 1
 
 
 def usable(embedding: Column) -> Column:

@@ -97,3 +97,20 @@ def test_nearest_vectors(spark, count):
         hits, total = hits + len(set(best) & set(own["vec_id"])), total + len(best)
     assert found["query_id"].min() == 0 and hits >= (0.9 if count > 100 else 1) * total
     assert nearest.search(table.limit(0), table).count() == 0
+
+
+def test_large_tables_reach_the_wanted_chance():
+    generator = np.random.default_rng(3)
+    unit = lambda x: x / np.linalg.norm(x, axis=-1, keepdims=True)
+    queries, similarity = unit(generator.normal(size=(6, 64))), 0.3
+    wide = nearest.Hashing(generator.normal(size=(2, 9, 65)), generator.random((2, 9)), 1.0, similarity, 400_000_000)
+    chosen = nearest.choose(queries, 9, 1.0, similarity, 400_000_000)
+    assert 0 < chosen.directions.shape[1] < 9
+    assert all(len(chosen.probes(q)) <= 2 * nearest.MOST_PROBES for q in queries)
+    for hashing in (wide, chosen):
+        met = []
+        for q in queries:
+            other = generator.normal(size=(2000, 64))
+            near = similarity * q + math.sqrt(1 - similarity**2) * unit(other - (other @ q)[:, None] * q)
+            met.append(np.isin(hashing.buckets(near), hashing.probes(q)).any(axis=1).mean())
+        assert np.mean(met) > nearest.WANTED - 0.03
