@@ -33,10 +33,8 @@ def quality_rule_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """How many words of each document the training mix takes."""
-    return mixing.mix(read_table(spark, folder, "documents")).select(
-        "row.doc_id", "size", "source_size", "target", "taken"
-    )
+    """How many words of each document the training mix takes, and when, in training order."""
+    return mixing.training_plan(read_table(spark, folder, "documents"))
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -106,6 +106,29 @@ def mix(docs: DataFrame) -> DataFrame:
     )
 
 
+def moment(use: Column) -> Column:
+    """When a row of ``mix`` is due for the first (0) or a later use."""
+    return due((use * F.col("source_size") + F.col("before")) / F.col("target"), F.col("knots"))
+
+
+def last_use() -> Column:
+    """The number of the last use of a row of ``mix`` that is taken at all."""
+    return F.ceil(F.col("taken") / F.col("size")).cast("int") - 1
+
+
+def training_plan(docs: DataFrame) -> DataFrame:
+    """``doc_id, size, source_size, target, taken, positions`` for every row of ``docs``, in training order.
+
+    ``positions`` holds the moment of training (0 to 1) of each use of the document. Rows go by their first one,
+    then by ``doc_id``; those that the mix doesn't take have none and come last.
+    """
+    moments = F.transform(F.sequence(F.lit(0), last_use()), moment)
+    positions = F.when(F.col("taken") > 0, moments).otherwise(F.array().cast("array<double>"))
+    plan = mix(docs).select("row.doc_id", "size", "source_size", "target", "taken", positions.alias("positions"))
+    order = [F.get("positions", F.lit(0)).asc_nulls_last(), F.col("doc_id").asc()]
+    return plan.repartitionByRange(*order).sortWithinPartitions(*order)
+
+
 def training_order(docs: DataFrame, position: str | None = None) -> DataFrame:
     """The mix itself: the columns of ``docs``, a row for each use of a document, in training order.
 
@@ -116,14 +139,13 @@ def training_order(docs: DataFrame, position: str | None = None) -> DataFrame:
     A document due twice appears twice, at the moments when its words are due. The last use of a source may
     be cut after the words that its target still asks for; the cut keeps the text's start up to that word.
     """
-    use = F.explode(F.sequence(F.lit(0), F.ceil(F.col("taken") / F.col("size")).cast("int") - 1))
+    use = F.explode(F.sequence(F.lit(0), last_use()))
     uses = mix(docs).where(F.col("taken") > 0).select("*", use.alias("use"))
     words = F.least(F.col("size"), F.col("taken") - F.col("use") * F.col("size"))
-    share = (F.col("use") * F.col("source_size") + F.col("before")) / F.col("target")
     text = F.when(words == F.col("size"), F.col("row.text")).otherwise(
         F.array_join(F.slice(F.regexp_extract_all("row.text", F.lit(rf"[\x20\x09-\x0D]*+{WORD}"), F.lit(0)), F.lit(1), words.cast("int")), "")
     )
-    placed = uses.select("row", text.alias("cut"), due(share, F.col("knots")).alias("place"))
+    placed = uses.select("row", text.alias("cut"), moment(F.col("use")).alias("place"))
     placed = placed.repartitionByRange("place", "row.doc_id").sortWithinPartitions("place", "row.doc_id")
     columns = [F.col("cut").alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns]
     return placed.select(*columns, *([F.col("place").alias(position)] if position else []))

@@ -79,6 +79,15 @@ def test_mix_meets_targets(spark):
     assert mixing.mix(docs.limit(0)).count() == mixing.training_order(docs.limit(0)).count() == 0
 
 
+def test_plan_holds_every_position(spark):
+    docs = spark.createDataFrame([(i, _words(i % 40, i), f"s{i % 5 % 3}") for i in range(400)], "doc_id long, text string, source string")
+    plan = mixing.training_plan(docs).collect()
+    assert len(plan) == 400 and all(len(r.positions) == (math.ceil(r.taken / r.size) if r.taken else 0) for r in plan)
+    assert plan == sorted(plan, key=lambda r: (r.positions[0] if r.positions else 2, r.doc_id))
+    uses = sorted((p, r.doc_id) for r in plan for p in r.positions)
+    assert uses == [(r.at, r.doc_id) for r in mixing.training_order(docs, "at").collect()]
+
+
 @pytest.mark.parametrize("count", [12, 7000])
 def test_nearest_vectors(spark, count):
     generator = np.random.default_rng(2)
