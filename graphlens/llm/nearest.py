@@ -103,6 +103,18 @@ def bucket_key(table: int, slices: np.ndarray) -> np.ndarray:
     return key.view(np.int64)
 
 
+def best_columns(scores: np.ndarray, few: int) -> np.ndarray:
+    """The columns of the ``few`` highest scores of each row; of equal ones at the edge the first columns stay."""
+    edge = -np.partition(-scores, few - 1, axis=1)[:, few - 1 : few]
+    # Products of the same value may differ by rounding.
+    near = np.abs(edge) * 1e-12
+    above, level = scores > edge + near, np.abs(scores - edge) <= near
+    room = few - above.sum(axis=1, keepdims=True)
+    tied = np.flatnonzero(level.sum(axis=1) > room[:, 0])
+    level[tied] &= np.cumsum(level[tied], axis=1) <= room[tied]
+    return np.nonzero(above | level)[1].reshape(len(scores), few)
+
+
 def fit(vectors: DataFrame, seed: int = 0) -> Hashing | None:
     """Choose the hashing for ``vectors(vec_id, embedding)``; None for an empty table.
 
@@ -204,6 +216,8 @@ def search(vectors: DataFrame, queries: DataFrame, neighbours: int = NEIGHBOURS)
     def compare(near: pd.DataFrame, asking: pd.DataFrame) -> pd.DataFrame:
         if near.empty or asking.empty:
             return pd.DataFrame({"query_id": [], "ids": [], "score": []})
+        # By smallest id, which decides between equal scores.
+        near = near.iloc[np.argsort([i[0] for i in near["ids"]], kind="stable")].reset_index(drop=True)
         x, q = (np.stack(side["embedding"]).astype(float) for side in (near, asking))
         visits = asking["buckets"].reset_index(drop=True).explode().astype("int64")
         askers = visits.groupby(visits).groups
@@ -213,7 +227,7 @@ def search(vectors: DataFrame, queries: DataFrame, neighbours: int = NEIGHBOURS)
             for start in range(0, len(who), 256):
                 some = who[start : start + 256]
                 few = min(len(held), most)
-                best = held[np.argpartition(-(q[some] @ x[held].T), few - 1, axis=1)[:, :few]]
+                best = held[best_columns(q[some] @ x[held].T, few)]
                 # Summed alike for every pair, so a pair gets the same score in any bucket.
                 score = (x[best] * q[some][:, None, :]).sum(2)
                 found.append(np.stack([np.repeat(some, few), best.ravel(), score.ravel()]))

@@ -123,3 +123,14 @@ def test_large_tables_reach_the_wanted_chance():
             near = similarity * q + math.sqrt(1 - similarity**2) * unit(other - (other @ q)[:, None] * q)
             met.append(np.isin(hashing.buckets(near), hashing.probes(q)).any(axis=1).mean())
         assert np.mean(met) > nearest.WANTED - 0.03
+
+
+def test_equal_scores_go_by_smallest_id(spark):
+    bits = np.random.default_rng(4).permutation(np.arange(1, 1024))
+    rows = [(i, [float(b >> k & 1) for k in range(10)]) for i, b in enumerate(bits.tolist())]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = nearest.search(table, table.where("vec_id < 30")).toPandas()
+    vectors = np.array([v for _, v in rows])
+    for query, own in found.sort_values("rank").groupby("query_id"):
+        order = np.lexsort((np.arange(len(rows)), -(vectors @ vectors[query])))
+        assert list(own["vec_id"]) == [i for i in order if i != query][:20]
