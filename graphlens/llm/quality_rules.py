@@ -3,8 +3,8 @@
 Each language has a reference: the mean share of character classes and of its common words over all its
 documents. The common words are those that most of its documents use. A document's own shares are compared
 with every reference by Jensen-Shannon distance; one that is far from all of them is markup, shouting, a word
-list or noise. Short texts have unsteady shares, so each comparison has a least length. Two plain rules come
-first: too few words, and too much repetition.
+list or noise. The fewer words a text has, the less steady are its shares of common words, and the more may
+they differ. Two plain rules come first: too few words, and too much repetition.
 """
 
 from __future__ import annotations
@@ -23,9 +23,12 @@ CAPITAL = r"[A-ZÀ-Þ]"
 COMMON_WORDS, REFERENCE_DOCS = 5, 10
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
-# Jensen-Shannon distances (0 to 1) beyond which a text is rejected, and the words from which each is asked.
-MAX_CHARACTER_DISTANCE, CHARACTER_WORDS = 0.25, 50
-MAX_WORD_DISTANCE, WORD_WORDS = 0.23, 200
+# Jensen-Shannon distance (0 to 1) of characters beyond which a text is rejected, and the words from which texts
+# are compared.
+MAX_CHARACTER_DISTANCE, COMPARED_WORDS = 0.25, 50
+# The same for common words: a steady part and one that shrinks with the root of the number of words, as chance
+# does. A text without any common word lies just beyond the most.
+WORD_DISTANCE, WORD_CHANCE, MAX_WORD_DISTANCE = 0.08, 2.0, 0.235
 
 
 def shares(counts: Column, total: Column) -> Column:
@@ -65,7 +68,7 @@ def languages(docs: DataFrame) -> dict[str, list[str]]:
     Documents too short for any comparison don't count.
     """
     words = docs.where(F.col("lang").isNotNull()).select("lang", words_of(F.col("text")).alias("words"))
-    words = words.where(F.size("words") >= CHARACTER_WORDS)
+    words = words.where(F.size("words") >= COMPARED_WORDS)
     # The empty word stands in every document once, so its count is that of the documents.
     used = words.select("lang", F.explode(F.array_distinct(F.concat(F.array(F.lit("")), "words"))).alias("word"))
     counts = used.groupBy("lang", "word").count().where((F.col("word") == "") | F.col("word").rlike(r"^[\p{L}\p{M}]+$"))
@@ -149,7 +152,7 @@ def language_references(measured: DataFrame, places: dict[str, list[int]]) -> li
     mean = lambda own, n: F.array(*[F.avg(F.get(own, F.lit(i))) for i in range(n)])
     # Languages may differ in their number of common words; the places beyond it stay null.
     own = F.coalesce(*[F.when(F.col("lang") == lang, words_share(at)) for lang, at in places.items()], F.lit(None))
-    rows = measured.where(F.col("lang").isin(*places) & (F.col("n_words") >= CHARACTER_WORDS))
+    rows = measured.where(F.col("lang").isin(*places) & (F.col("n_words") >= COMPARED_WORDS))
     means = rows.select("lang", "characters_share", own.alias("words_share")).groupBy("lang").agg(
         mean(F.col("characters_share"), 5).alias("characters_share"),
         mean(F.col("words_share"), COMMON_WORDS + 1).alias("words_share"),
@@ -184,10 +187,10 @@ def judge_documents(docs: DataFrame, carried: list[str]) -> DataFrame:
     rows = rows.withColumn("character_distance", nearest(lambda r: divergence(F.col("characters_share"), r["characters_share"])))
     rows = rows.withColumn("word_distance", nearest(lambda r: divergence(words_share(places[r["lang"]]), r["words_share"])))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
-    strange = lambda name, most, least: F.coalesce((F.col("n_words") >= least) & (F.col(name) > most), F.lit(False))
-    foreign = strange("character_distance", MAX_CHARACTER_DISTANCE, CHARACTER_WORDS) | strange(
-        "word_distance", MAX_WORD_DISTANCE, WORD_WORDS
-    )
+    strange = lambda name, most: F.coalesce((F.col("n_words") >= COMPARED_WORDS) & (F.col(name) > most), F.lit(False))
+    chance = WORD_CHANCE / F.sqrt(F.greatest("n_words", F.lit(1)))
+    most = F.least(F.lit(MAX_WORD_DISTANCE), WORD_DISTANCE + chance)
+    foreign = strange("character_distance", F.lit(MAX_CHARACTER_DISTANCE)) | strange("word_distance", most)
     return rows.withColumn("base_failed", failed).withColumn("kept", ~failed & ~foreign)
 
 

@@ -110,8 +110,9 @@ def test_clean_texts_of_any_language_are_kept(spark):
             text = " ".join(draw.choice(words.split()) if k % 4 == 0 else "".join(draw.choices(letters[lang], k=6)) for k in range(240))
             rows.append((text, lang))
     rows += [(rows[0][0], "rare"), (rows[0][0], None)]
-    menu = " ".join("".join(random.Random(k).choices(letters["en"], k=6)) for k in range(240))
-    docs = spark.createDataFrame([(i, *r) for i, r in enumerate([*rows, (menu, "en")])], "doc_id long, text string, lang string")
+    menu = ["".join(random.Random(k).choices(letters["en"], k=6)) for k in range(240)]
+    menus = [(" ".join(menu[:n]), "en") for n in (80, 150, 240)]
+    docs = spark.createDataFrame([(i, *r) for i, r in enumerate([*rows, *menus])], "doc_id long, text string, lang string")
     assert {r.doc_id for r in quality_rules.keep_good(docs).collect()} == set(range(len(rows)))
 
 
