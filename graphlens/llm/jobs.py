@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from graphlens.llm import bpe, mixing, nearest, quality_classifier, quality_rules, secrets, simhash, url_filter
+from graphlens.llm import bpe, infill, mixing, nearest, quality_classifier, quality_rules, secrets, simhash, url_filter
 from graphlens.llm import personal_data as personal_data_finder
 from graphlens.sources.tables import read_table
 
@@ -67,3 +67,8 @@ def byte_pair_encoding(spark: SparkSession, folder: str) -> DataFrame:
     """Token counts and digests of each document, with the tokenizer in the folder that TOKENIZER_DIR names."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     return bpe.token_digests(read_table(spark, folder, "documents"), path)
+
+
+def infill_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """How each document is rearranged so that a model learns to fill in its middle."""
+    return infill.infill_digests(read_table(spark, folder, "documents"))
