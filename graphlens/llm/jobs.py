@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from graphlens.llm import bpe, infill, mixing, nearest, quality_classifier, quality_rules, secrets, simhash, url_filter
+from graphlens.llm import bpe, infill, mixing, nearest, quality_classifier, quality_rules, repeats, secrets, simhash, url_filter
 from graphlens.llm import personal_data as personal_data_finder
 from graphlens.sources.tables import read_table
 
@@ -72,3 +72,8 @@ def byte_pair_encoding(spark: SparkSession, folder: str) -> DataFrame:
 def infill_texts(spark: SparkSession, folder: str) -> DataFrame:
     """How each document is rearranged so that a model learns to fill in its middle."""
     return infill.infill_digests(read_table(spark, folder, "documents"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What each document loses when passages that an earlier one holds are removed."""
+    return repeats.repeat_digests(read_table(spark, folder, "documents"))
