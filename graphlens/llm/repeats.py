@@ -137,22 +137,28 @@ def planes(values: np.ndarray) -> bytes:
 
 
 LAYOUT = (np.uint32, np.uint8, np.int64, np.uint32)
+CODEC = pa.Codec("zstd", compression_level=5)
 
 
 def packed(letters: np.ndarray, columns: tuple[np.ndarray, ...]) -> bytes:
-    """Compressed passages: their letters, then piece, number of strings, document and place of each."""
+    """Compressed passages: their letters, then piece, number of strings, document and place of each.
+
+    Pieces come in ascending order and are stored as differences.
+    """
+    columns = (np.diff(columns[0], prepend=np.uint32(0)), *columns[1:])
     body = [letters.tobytes(), *(planes(c.astype(kind)) for c, kind in zip(columns, LAYOUT, strict=True))]
-    return pa.compress(b"".join(body), codec="zstd", asbytes=True)
+    return CODEC.compress(b"".join(body), asbytes=True)
 
 
 def unpacked(body: bytes, n_letters: int, n: int) -> list[np.ndarray]:
     width = sum(np.dtype(kind).itemsize for kind in LAYOUT)
-    raw = np.frombuffer(pa.decompress(body, n_letters + n * width, codec="zstd", asbytes=True), np.uint8)
+    raw = np.frombuffer(CODEC.decompress(body, n_letters + n * width, asbytes=True), np.uint8)
     found, at = [raw[:n_letters]], n_letters
     for kind in LAYOUT:
         size = np.dtype(kind).itemsize
         found.append(np.ascontiguousarray(raw[at : at + n * size].reshape(size, n).T).view(kind).reshape(n))
         at += n * size
+    found[1] = np.cumsum(found[1], dtype=np.uint32)
     return found
 
 
@@ -212,7 +218,7 @@ def cut_passages(
         settled = later_ones(*equal_groups(letters, starts, sizes + length - 1, first), docs)
         place = starts - begins[text]
         done = merged(docs[settled], place[settled], place[settled] + sizes[settled] + length - 1)
-        yield from spans_rows(done, int(ids[0]) % tasks)
+        yield from spans_rows(done, tasks)
 
         left = np.ones(len(starts), bool)
         left[settled] = False
@@ -226,7 +232,7 @@ def cut_passages(
             own = order[low:high]
             size = sizes[own] + length - 1
             at = np.repeat(starts[own] - (np.cumsum(size) - size), size) + np.arange(size.sum())
-            body = packed(letters[at], (piece[own], sizes[own], docs[own], place[own]))
+            body = packed(letters[at], (spread[own], sizes[own], docs[own], place[own]))
             yield pa.record_batch([pa.array([x], kind) for x, kind in ((task[low], pa.int32()), (None, pa.int64()), (len(at), pa.int32()), (len(own), pa.int32()), (body, pa.binary()))], names=COLUMNS)
 
 
@@ -234,8 +240,8 @@ COLUMNS = ["task", "doc_id", "letters", "n", "body"]
 ROWS = "task int, doc_id bigint, letters int, n int, body binary"
 
 
-def spans_rows(spans: Spans, task: int) -> Iterator[pa.RecordBatch]:
-    """A row for each document with its spans: pairs of start and end."""
+def spans_rows(spans: Spans, tasks: int) -> Iterator[pa.RecordBatch]:
+    """A row for each document with its spans, pairs of start and end, dealt evenly over the tasks."""
     docs, starts, ends = spans
     if not len(docs):
         return
@@ -244,7 +250,7 @@ def spans_rows(spans: Spans, task: int) -> Iterator[pa.RecordBatch]:
     offsets = pa.py_buffer((np.append(first, len(docs)) * 8).astype(np.int32))
     body = pa.Array.from_buffers(pa.binary(), len(first), [None, offsets, pa.py_buffer(pairs.tobytes())])
     none = pa.nulls(len(first), pa.int32())
-    yield pa.record_batch([pa.array(np.full(len(first), task, np.int32)), pa.array(docs[first]), none, none, body], names=COLUMNS)
+    yield pa.record_batch([pa.array((docs[first] % tasks).astype(np.int32)), pa.array(docs[first]), none, none, body], names=COLUMNS)
 
 
 def sort_passages(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -280,7 +286,7 @@ def sort_passages(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
     found = later_ones(*equal_groups(letters, starts[source] + ordinal, np.full(len(source), length), piece[source]), docs[source])
     at = place[source[found]] + ordinal[found]
     spans = merged(np.append(docs[known], docs[source[found]]), np.append(place[known], at), np.append(place[known] + long[known], at + length))
-    yield from spans_rows(spans, 0)
+    yield from spans_rows(spans, 1)
 
 
 def without_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
