@@ -25,6 +25,8 @@ PIECE = 12
 # Bytes of text that are cut into passages together, and bytes of passages that one task sorts.
 BLOCK_BYTES = 32_000_000
 TASK_BYTES = 64_000_000
+# Bytes that are hashed at once.
+STEP_BYTES = 2_000_000
 # Strings that travel in one passage at most.
 PASSAGE = 64
 # One in so many documents shows which pieces are frequent. That decides only where strings are compared.
@@ -102,7 +104,7 @@ def least_pieces(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[:-rest], values[rest:]) if rest else values
 
 
-def passages(letters: np.ndarray, ends: np.ndarray, length: int, frequent: np.ndarray | None, step: int = BLOCK_BYTES) -> tuple[np.ndarray, ...]:
+def passages(letters: np.ndarray, ends: np.ndarray, length: int, frequent: np.ndarray | None, step: int = STEP_BYTES) -> tuple[np.ndarray, ...]:
     """Where runs of strings with the same least piece start, how many strings each has, its text and its piece.
 
     ``ends`` are the ends of the texts; strings never cross them. ``letters`` ends in 16 further bytes. Long rows of
@@ -212,7 +214,7 @@ def cut_passages(
 ) -> Iterator[pa.RecordBatch]:
     """One row for each block of texts and task that has passages of it, and one with the spans already settled."""
     for ids, letters, ends in joined_texts(batches, block_bytes):
-        starts, sizes, text, piece = passages(letters, ends, length, frequent, block_bytes)
+        starts, sizes, text, piece = passages(letters, ends, length, frequent, min(block_bytes, STEP_BYTES))
         begins, docs = np.concatenate([[0], ends[:-1]]), ids[text]
         first = piece.astype(np.uint64) << np.uint64(8) | sizes.astype(np.uint64)
         settled = later_ones(*equal_groups(letters, starts, sizes + length - 1, first), docs)
