@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 # Bytes of a hashed piece.
 PIECE = 12
 # Bytes of text that are cut into passages together, and bytes of passages that one task sorts.
-BLOCK_BYTES = 32_000_000
-TASK_BYTES = 64_000_000
+BLOCK_BYTES = 16_000_000
+TASK_BYTES = 32_000_000
 # Bytes that are hashed at once.
 STEP_BYTES = 2_000_000
 # Strings that travel in one passage at most.
@@ -291,14 +291,18 @@ def sort_passages(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
     yield from spans_rows(spans, 1)
 
 
-def without_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    """How many bytes each text loses, in how many gaps, and what stays; ``spans`` may overlap."""
+def compressed(texts: pa.Array) -> pa.Array:
+    return pa.array([CODEC.compress(t.as_buffer(), asbytes=True) for t in texts], pa.binary())
+
+
+def without_spans(texts: pa.Array, sizes: pa.Array, spans: pa.Array) -> pa.Array:
+    """How many bytes each compressed text loses, in how many gaps, and what stays; ``spans`` may overlap."""
     found = []
-    for text, parts in zip(texts, spans, strict=True):
-        letters, body = text.as_py() or b"", b"".join(parts.as_py() or [])
+    for text, size, parts in zip(texts, sizes.to_pylist(), spans, strict=True):
+        letters, body = CODEC.decompress(text.as_buffer(), size, asbytes=True), b"".join(parts.as_py() or [])
         starts, ends = np.frombuffer(body, np.uint32).reshape(-1, 2).T.astype(np.int64)
         _, starts, ends = merged(np.zeros(len(starts), np.int64), starts, ends)
-        kept = [letters[a:b] for a, b in zip([0, *ends.tolist()], [*starts.tolist(), len(letters)], strict=True)]
+        kept = [letters[a:b] for a, b in zip([0, *ends.tolist()], [*starts.tolist(), size], strict=True)]
         found.append({"n_removed": int((ends - starts).sum()), "n_spans": len(starts), "kept": b"".join(kept)})
     return pa.array(found, pa.struct({"n_removed": pa.int64(), "n_spans": pa.int64(), "kept": pa.binary()}))
 
@@ -318,15 +322,15 @@ def remove_repeats(docs: DataFrame, length: int = 50, block_bytes: int = BLOCK_B
     cut = texts.mapInArrow(partial(cut_passages, length, block_bytes, tasks, frequent), ROWS)
     sorted_spans = cut.repartitionById(tasks, F.col("task")).mapInArrow(partial(sort_passages, length), ROWS)
     spans = sorted_spans.groupBy("doc_id").agg(F.collect_list("body").alias("spans"))
+    # Texts cross the shuffle compressed.
+    pack = F.arrow_udf(compressed, "binary")
+    whole = rows.select("doc_id", F.octet_length("text").cast("bigint").alias("n_bytes"), F.xxhash64("text").alias("digest"), pack("text").alias("text"))
     same = Window.partitionBy("doc_id")
-    digest = F.xxhash64("text")
-    known = rows.withColumn("one_text", F.min(digest).over(same) == F.max(digest).over(same))
-    found = known.join(spans, "doc_id", "left")
+    whole = whole.withColumn("one_text", F.min("digest").over(same) == F.max("digest").over(same))
     clean = F.arrow_udf(without_spans, "struct<n_removed: bigint, n_spans: bigint, kept: binary>")
-    cleaned = clean("text", F.when(F.col("one_text"), F.col("spans")))
-    return found.select("doc_id", F.octet_length("text").cast("bigint").alias("n_bytes"), cleaned.alias("cleaned")).select(
-        "doc_id", "n_bytes", "cleaned.*"
-    )
+    cleaned = clean("text", "n_bytes", F.when(F.col("one_text"), F.col("spans")))
+    found = whole.join(spans, "doc_id", "left")
+    return found.select("doc_id", "n_bytes", cleaned.alias("cleaned")).select("doc_id", "n_bytes", "cleaned.*")
 
 
 def repeat_digests(docs: DataFrame) -> DataFrame:
