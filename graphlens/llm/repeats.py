@@ -27,6 +27,8 @@ BLOCK_BYTES = 16_000_000
 TASK_BYTES = 32_000_000
 # Bytes that are hashed at once.
 STEP_BYTES = 2_000_000
+# Strings that are sorted one by one at once.
+STRINGS = 500_000
 # Strings that travel in one passage at most.
 PASSAGE = 64
 # One in so many documents shows which pieces are frequent. That decides only where strings are compared.
@@ -255,6 +257,17 @@ def spans_rows(spans: Spans, tasks: int) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch([pa.array((docs[first] % tasks).astype(np.int32)), pa.array(docs[first]), none, none, body], names=COLUMNS)
 
 
+def portions(order: np.ndarray, begins: np.ndarray, sizes: np.ndarray, wanted: np.ndarray) -> Iterator[np.ndarray]:
+    """The wanted groups of ``order``, some at a time with about ``STRINGS`` strings; a larger group comes alone."""
+    if not len(order):
+        return
+    strings = np.where(wanted, np.add.reduceat(sizes, begins), 0)
+    portion = (np.cumsum(strings) - strings) // STRINGS
+    groups = np.repeat(np.where(wanted, portion, -1), np.diff(np.append(begins, len(order))))
+    order, groups = order[groups >= 0], groups[groups >= 0]
+    yield from np.split(order, np.flatnonzero(np.diff(groups)) + 1)
+
+
 def sort_passages(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows with the spans of each document that repeat an earlier one; settled spans pass through."""
     held = []
@@ -282,12 +295,14 @@ def sort_passages(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
     own = docs[order]
     counts = np.diff(np.append(begins, len(order)))
     several = np.minimum.reduceat(own, begins) != np.maximum.reduceat(own, begins) if len(order) else np.zeros(0, bool)
-    order = order[np.repeat(several, counts)]
-    source = np.repeat(order, sizes[order])
-    ordinal = np.arange(len(source)) - np.repeat(np.cumsum(sizes[order]) - sizes[order], sizes[order])
-    found = later_ones(*equal_groups(letters, starts[source] + ordinal, np.full(len(source), length), piece[source]), docs[source])
-    at = place[source[found]] + ordinal[found]
-    spans = merged(np.append(docs[known], docs[source[found]]), np.append(place[known], at), np.append(place[known] + long[known], at + length))
+    found = [(docs[known], place[known], place[known] + long[known])]
+    for own in portions(order, begins, sizes[order], several):
+        source = np.repeat(own, sizes[own])
+        ordinal = np.arange(len(source)) - np.repeat(np.cumsum(sizes[own]) - sizes[own], sizes[own])
+        later = later_ones(*equal_groups(letters, starts[source] + ordinal, np.full(len(source), length), piece[source]), docs[source])
+        at = place[source[later]] + ordinal[later]
+        found.append(merged(docs[source[later]], at, at + length))
+    spans = merged(*map(np.concatenate, zip(*found, strict=True)))
     yield from spans_rows(spans, 1)
 
 
