@@ -15,7 +15,7 @@ from collections import defaultdict
 from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import count
+from itertools import count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +25,9 @@ from pyspark.sql import functions as F
 
 PIECE = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 SPACES = re.compile(r" \s")
-# Characters of text that are encoded together; bounds a worker's memory.
-BLOCK_CHARS = 12_000_000
+# Characters of text that are encoded together, and words remembered between such blocks; they bound a worker's memory.
+BLOCK_CHARS = 2_000_000
+KNOWN_WORDS = 400_000
 
 
 def byte_letters() -> list[str]:
@@ -36,6 +37,23 @@ def byte_letters() -> list[str]:
     return [chr(b if b in plain else next(others)) for b in range(256)]
 
 
+class KnownWords:
+    """Words that were encoded before, numbered in the order in which they are first asked for."""
+
+    def __init__(self, special: dict[str, int]):
+        self.numbers = defaultdict(count().__next__)
+        for mark in special:
+            self.numbers[mark]
+        self.ids = np.array([*special.values()], np.int32)
+        self.counts = np.ones(len(special), np.int64)
+        self.begins = np.arange(len(special))
+
+    def add(self, ids: np.ndarray, counts: np.ndarray) -> None:
+        self.ids = np.concatenate([self.ids, ids])
+        self.counts = np.concatenate([self.counts, counts])
+        self.begins = np.cumsum(self.counts) - self.counts
+
+
 @dataclass
 class BytePairTokenizer:
     """A byte-level vocabulary with its merges, as read from a tokenizer file."""
@@ -158,47 +176,46 @@ class BytePairTokenizer:
             before = before[before >= 0]
             enter(np.concatenate([before[symbols[before] != merged[rank]], at]))
 
-    def encode_block(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts in a row, and how many each text has."""
-        # Numbers words in the order in which they are first asked for, special tokens first.
-        numbers = defaultdict(count().__next__)
-        for mark in self.special:
-            numbers[mark]
-        used: list[np.ndarray] = []
-        for text in texts:
-            found = self.words(text) if text else ()
-            used.append(np.fromiter(map(numbers.__getitem__, found), np.int32, len(found)))
-        plain = [*numbers][len(self.special) :]
+    def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words in a row, and how many each word has; none of them is a special token."""
         find = self.splitter[0].findall
-        pieces = [p.encode() for word in plain for p in find(word)]
+        pieces = [p.encode() for word in words for p in find(word)]
         size = lambda parts: np.fromiter(map(len, parts), np.int64, len(parts))
-        ones = np.ones(len(self.special), np.int64)
-        lengths = np.concatenate([ones, size([word.encode() for word in plain])])
-        symbols = np.concatenate(
-            [np.array([*self.special.values()], np.int64), self.byte_ids[np.frombuffer(b"".join(pieces), np.uint8)]]
-        )
+        symbols = self.byte_ids[np.frombuffer(b"".join(pieces), np.uint8)]
         following = np.arange(1, len(symbols) + 1)
-        following[np.cumsum(np.concatenate([ones, size(pieces)])) - 1] = -1
+        following[np.cumsum(size(pieces)) - 1] = -1
         self.merge(symbols, following)
         alive = symbols >= 0
-        ends = np.concatenate([[0], np.cumsum(alive)])[np.cumsum(lengths)]
-        counts = np.diff(ends, prepend=0)
-        ids = symbols[alive].astype(np.int32)
+        ends = np.concatenate([[0], np.cumsum(alive)])[np.cumsum(size([word.encode() for word in words]))]
+        return symbols[alive].astype(np.int32), np.diff(ends, prepend=0)
+
+    def encode_block(self, texts: list[str | None], known: KnownWords) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and how many each text has."""
+        used: list[np.ndarray] = []
+        for text in texts:
+            found = self.words(text) if text else ()
+            used.append(np.fromiter(map(known.numbers.__getitem__, found), np.int32, len(found)))
+        if len(known.numbers) > len(known.counts):
+            known.add(*self.encode_words([*islice(known.numbers, len(known.counts), None)]))
+        ids, counts, begins = known.ids, known.counts, known.begins
         every = np.concatenate([np.zeros(0, np.int32), *used])
         long = counts[every]
         until = np.cumsum(long)
         total = int(until[-1]) if len(until) else 0
-        flat = ids[np.repeat((ends - counts)[every] - (until - long), long) + np.arange(total)]
+        flat = ids[np.repeat(begins[every] - (until - long), long) + np.arange(total)]
         return flat, np.array([counts[u].sum() for u in used], np.int64)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """A list of ids for each text; null and empty texts have none."""
         ids, sizes, block, chars = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)], [], 0
+        known = KnownWords(self.special)
         for i, text in enumerate(texts, 1):
             block.append(text.as_py())
             chars += len(block[-1] or "")
             if chars >= BLOCK_CHARS or i == len(texts):
-                flat, counts = self.encode_block(block)
+                if len(known.numbers) > KNOWN_WORDS:
+                    known = KnownWords(self.special)
+                flat, counts = self.encode_block(block, known)
                 ids.append(flat)
                 sizes.append(counts)
                 block, chars = [], 0
