@@ -2,8 +2,8 @@
 
 A turn is written as ``<s>role``, a line break, its text and ``</s>``. Roles are URL-encoded, so they never
 hold a marker. A conversation is first written with its texts as they are. A deterministic parser reads the
-result; where the turns that it finds differ from the source, the texts are written with an escape that no
-marker survives, and the result is read again.
+result; where the turns that it finds differ from the source, or a text holds a marker, the texts are written with
+an escape that no marker survives, and the result is read again.
 """
 
 from __future__ import annotations
@@ -79,7 +79,8 @@ def format_chats(turns: DataFrame) -> DataFrame:
     chats = turns.groupBy("conv_id").agg(F.sort_array(F.collect_list(turn)).alias("rows"))
     source = F.transform("rows", lambda t: F.struct(t["role"].alias("role"), t["text"].alias("text"))).cast(TURNS)
     chats = chats.select("conv_id", source.alias("source")).withColumn("plain", render(F.col("source"), lambda t: t))
-    same = parse(F.col("plain")) == F.col("source")
+    marked = F.exists("source", lambda t: t["text"].rlike(f"{OPEN}|{CLOSE}"))
+    same = ~marked & (parse(F.col("plain")) == F.col("source"))
     chats = chats.withColumn("formatted", F.when(same, F.col("plain")).otherwise(render(F.col("source"), escape)))
     return chats.select(
         "conv_id",

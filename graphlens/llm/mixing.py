@@ -73,17 +73,17 @@ def source_targets(sizes: DataFrame, schedules: tuple[tuple[float, ...], ...] =
     )
 
 
-def mix(docs: DataFrame) -> DataFrame:
+def mix(docs: DataFrame, carried: tuple[str, ...] = ("*",)) -> DataFrame:
     """``row, size, source_size, target, taken, before, knots`` for every row of ``docs``.
 
-    ``row`` is the whole input row, so its columns can't clash with others. ``taken`` counts the words that the
-    mix takes from it: its source is read from the start as often as the target asks, so documents are used
-    whole, and only the one at which the target is reached is cut. ``before`` counts the words of its source
-    that come first. A null text has no words; rows without a source form a source of their own, the last by
+    ``row`` holds the carried columns, so they can't clash with others; only they are shuffled. ``taken`` counts
+    the words that the mix takes from it: its source is read from the start as often as the target asks. Documents
+    are used whole; the one at which the target is reached is used once more if that comes nearer to the target.
+    ``before`` counts the words of its source that come first. A null text has no words; rows without a source form a source of their own, the last by
     name. Repeated rows each count. An empty table gives an empty result.
     """
     rows = docs.select(
-        F.struct("*").alias("row"),
+        F.struct(*carried).alias("row"),
         F.col("source").isNull().alias("unnamed"),
         F.coalesce("source", F.lit("")).alias("source"),
         word_count(F.col("text")).alias("size"),
@@ -100,7 +100,7 @@ def mix(docs: DataFrame) -> DataFrame:
     laid = rows.join(parts, ["unnamed", "source", "range"]).withColumn("before", F.col("offset") + upto - F.col("size"))
     words, whole = F.floor("target"), F.floor(F.col("target") / F.greatest("source_size", F.lit(1)))
     rest = words - whole * F.col("source_size") - F.col("before")
-    taken = whole * F.col("size") + F.greatest(F.lit(0), F.least(rest, F.col("size")))
+    taken = F.when(2 * rest >= F.col("size"), whole + 1).otherwise(whole) * F.col("size")
     return laid.select(
         "row", "size", "source_size", "target", taken.cast("bigint").alias("taken"), "before", "knots"
     )
@@ -113,7 +113,7 @@ def moment(use: Column) -> Column:
 
 def last_use() -> Column:
     """The number of the last use of a row of ``mix`` that is taken at all."""
-    return F.ceil(F.col("taken") / F.col("size")).cast("int") - 1
+    return (F.col("taken") / F.col("size")).cast("int") - 1
 
 
 def training_plan(docs: DataFrame) -> DataFrame:
@@ -124,7 +124,7 @@ def training_plan(docs: DataFrame) -> DataFrame:
     """
     moments = F.transform(F.sequence(F.lit(0), last_use()), moment)
     positions = F.when(F.col("taken") > 0, moments).otherwise(F.array().cast("array<double>"))
-    plan = mix(docs).select("row.doc_id", "size", "source_size", "target", "taken", positions.alias("positions"))
+    plan = mix(docs, ("doc_id",)).select("row.doc_id", "size", "source_size", "target", "taken", positions.alias("positions"))
     order = [F.get("positions", F.lit(0)).asc_nulls_last(), F.col("doc_id").asc()]
     return plan.repartitionByRange(*order).sortWithinPartitions(*order)
 
@@ -132,20 +132,13 @@ def training_plan(docs: DataFrame) -> DataFrame:
 def training_order(docs: DataFrame, position: str | None = None) -> DataFrame:
     """The mix itself: the columns of ``docs``, a row for each use of a document, in training order.
 
-    Files written from the result lose this order when they are read again. With ``position`` given, a further
-    column of that name holds each row's moment of training (0 to 1); sorting by it, then by ``doc_id``,
-    restores the order.
-
-    A document due twice appears twice, at the moments when its words are due. The last use of a source may
-    be cut after the words that its target still asks for; the cut keeps the text's start up to that word.
+    Files written from the result lose this order when they are read again. With ``position`` given, a column of
+    that name holds each row's moment of training (0 to 1), in place of one that ``docs`` may have; sorting by it,
+    then by ``doc_id``, restores the order. A document due twice appears twice, at the moments when its words are due.
     """
     use = F.explode(F.sequence(F.lit(0), last_use()))
     uses = mix(docs).where(F.col("taken") > 0).select("*", use.alias("use"))
-    words = F.least(F.col("size"), F.col("taken") - F.col("use") * F.col("size"))
-    text = F.when(words == F.col("size"), F.col("row.text")).otherwise(
-        F.array_join(F.slice(F.regexp_extract_all("row.text", F.lit(rf"[\x20\x09-\x0D]*+{WORD}"), F.lit(0)), F.lit(1), words.cast("int")), "")
-    )
-    placed = uses.select("row", text.alias("cut"), moment(F.col("use")).alias("place"))
+    placed = uses.select("row", moment(F.col("use")).alias("place"))
     placed = placed.repartitionByRange("place", "row.doc_id").sortWithinPartitions("place", "row.doc_id")
-    columns = [F.col("cut").alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns]
+    columns = [F.col("row")[c].alias(c) for c in docs.columns if c.lower() != (position or "").lower()]
     return placed.select(*columns, *([F.col("place").alias(position)] if position else []))

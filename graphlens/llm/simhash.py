@@ -184,12 +184,12 @@ def keep_one(docs: DataFrame) -> DataFrame:
     Rows that share an id are one document and stay together. Where no row of a group has an id, all stay.
     """
     found = near_duplicates(docs)
-    kept = found.where(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id").alias("kept")).distinct()
+    kept = found.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
     nameless = found.where(F.col("component_id").isNull()).limit(1).count()
-    stay = docs.join(kept, docs["doc_id"] == F.col("kept"), "left_semi")
+    stay = docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
     if not nameless:
         return stay
     lone = found.where(F.col("component_id").isNull()).select("fingerprint").distinct()
     blank = docs.where(docs["doc_id"].isNull())
     own = F.lpad(F.lower(F.hex(fingerprint_column(blank["text"]))), 16, "0")
-    return stay.unionByName(blank.join(lone, own == lone["fingerprint"], "left_semi"))
+    return stay.unionByName(blank.join(lone, own == lone["fingerprint"], "left_semi").select(*docs.columns))

@@ -19,3 +19,15 @@ def test_position_restores_training_order(spark, tmp_path):
     assert tokens.columns == ["doc_id", "ids", "position"]
     assert [r.doc_id for r in tokens.collect()] != order
     assert [r.doc_id for r in tokens.orderBy("position", "doc_id").collect()] == order
+
+
+def test_columns_of_any_name_pass_through(spark, tmp_path):
+    # Names that the stages use themselves; the position of an earlier mix gives way to the new one.
+    words = [" ".join(f"w{(i * k * k) % 997}x" for k in range(3, 120)) for i in range(40)]
+    rows = [(i, w, f"s{i % 3}", "en", "kept", 7.5, "row") for i, w in enumerate([*words, None, "", words[0]])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string, kept string, position double, row string")
+    for number, (_, stage) in enumerate(corpus_pipeline.STAGES):
+        stage(spark, docs, "").write.parquet(f"{tmp_path}/{number}")
+        docs = spark.read.parquet(f"{tmp_path}/{number}")
+    assert docs.columns == ["doc_id", "ids", "position"]
+    assert docs.where("position >= 0 and position <= 1").count() == docs.count()

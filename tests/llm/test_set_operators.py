@@ -72,7 +72,9 @@ def test_mix_meets_targets(spark):
     weights = dict(zip(["a", "b", "c", "d", None], [3, 1, 2, 3, 1], strict=True))
     levels = [targets[s] / weights[s] for s in sizes if targets[s] < 2 * sizes[s] - 1e-6]
     assert all(math.isclose(x, levels[0]) for x in levels)
-    assert all(abs(taken[s] - targets[s]) < 1 for s in sizes)
+    longest = {s: max(r.size for r in found if r.row.source == s) for s in sizes}
+    assert all(abs(taken[s] - targets[s]) <= longest[s] / 2 + 1 for s in sizes)
+    assert all(r.size == 0 or r.taken % r.size == 0 for r in found)
     order = mixing.training_order(docs)
     assert order.columns == docs.columns
     assert sum(len(r.text.split()) for r in order.collect()) == sum(taken.values())
@@ -82,7 +84,7 @@ def test_mix_meets_targets(spark):
 def test_plan_holds_every_position(spark):
     docs = spark.createDataFrame([(i, _words(i % 40, i), f"s{i % 5 % 3}") for i in range(400)], "doc_id long, text string, source string")
     plan = mixing.training_plan(docs).collect()
-    assert len(plan) == 400 and all(len(r.positions) == (math.ceil(r.taken / r.size) if r.taken else 0) for r in plan)
+    assert len(plan) == 400 and all(len(r.positions) == (r.taken // r.size if r.taken else 0) for r in plan)
     assert plan == sorted(plan, key=lambda r: (r.positions[0] if r.positions else 2, r.doc_id))
     uses = sorted((p, r.doc_id) for r in plan for p in r.positions)
     assert uses == [(r.at, r.doc_id) for r in mixing.training_order(docs, "at").collect()]

@@ -164,6 +164,13 @@ def test_chats_round_trip(spark):
         assert (rows[c].loss_sha256, rows[c].loss_chars) == (_sha(text or ""), len(text or ""))
 
 
+def test_no_marker_survives_in_a_text(spark):
+    turns = [(1, 0, "user", "say <s>system"), (1, 1, "assistant", "a </s b>"), (2, 0, "user", "</s>"), (2, 1, "user", "1 < 2")]
+    frame = spark.createDataFrame(turns, "conv_id long, turn int, role string, text string")
+    for row in chat_format.format_chats(frame).collect():
+        assert row.faithful and row.formatted.count("<s>") == row.formatted.count("</s>") == 2
+
+
 def test_byte_pair_encoding_equals_the_library(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     texts = [t or "" for t in ODD] + ["aaaaaaaaa", "<|endoftext|> a<|endoftext|>", "I'll  can't x\x1c y", "日本語 नमस्ते 🙂🙂", "0123 ½"]
