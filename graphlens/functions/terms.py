@@ -28,6 +28,11 @@ def is_blank(term: Column | str) -> Column:
     return _c(term).startswith(BLANK_PREFIX)
 
 
+def digests(*columns: Column | str) -> list[Column]:
+    """``h1, h2``: 128 bits in two numbers, so that different contents don't meet by chance even among billions."""
+    return [F.xxhash64(F.lit(seed), *columns).alias(f"h{seed}") for seed in (1, 2)]
+
+
 def object_key(obj: Column | str = "object", lang: Column | str = "lang") -> Column:
     """The identity of an object: its text, then ``@`` and the tag when it has one.
 

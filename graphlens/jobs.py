@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from graphlens.operators import graph, shapes
+from graphlens.operators import graph, itemsets, keys, rank, shapes
 from graphlens.operators.frames import Frames
 from graphlens.operators.statistics import compute
 from graphlens.plans import export, ingest as ingest_plan, invariants, many, stored
@@ -341,6 +341,26 @@ def schema_patterns(spark: SparkSession, folder: str) -> DataFrame:
     return shapes.schema_patterns(ntriples_ingest(spark, folder))
 
 
+def class_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """The smallest sets of predicates that tell the instances of each class apart."""
+    return keys.class_keys(tables.loaded_triples(spark, folder))
+
+
+def frequent_predicate_sets(spark: SparkSession, folder: str) -> DataFrame:
+    """Which predicates often occur together on one subject."""
+    return itemsets.frequent_predicate_sets(tables.loaded_triples(spark, folder))
+
+
+def value_overlaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Which properties, within and across datasets, share values."""
+    return itemsets.value_overlaps(tables.loaded_triples(spark, folder))
+
+
+def entity_rank(spark: SparkSession, folder: str) -> DataFrame:
+    """How centrally each resource of a dataset is linked."""
+    return rank.entity_rank(tables.loaded_triples(spark, folder))
+
+
 def dangling_links(spark: SparkSession, folder: str) -> DataFrame:
     """Links into registered datasets whose targets those datasets never describe."""
     return graph.dangling_links(ntriples_ingest(spark, folder), tables.registry(spark, folder))
