@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from graphlens.operators import graph, itemsets, keys, rank, shapes
+from graphlens.operators import graph, itemsets, keys, matching, rank, shapes, summary
 from graphlens.operators.frames import Frames
 from graphlens.operators.statistics import compute
 from graphlens.plans import export, ingest as ingest_plan, invariants, many, stored
@@ -361,6 +361,16 @@ def entity_rank(spark: SparkSession, folder: str) -> DataFrame:
     return rank.entity_rank(tables.loaded_triples(spark, folder))
 
 
+def link_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    """Entities of different registered datasets whose labels are similar."""
+    return matching.link_candidates(ntriples_ingest(spark, folder))
+
+
+def structural_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """The kinds of nodes that each dataset has, told apart by their links, and how they connect."""
+    return summary.structural_summary(tables.loaded_triples(spark, folder))
+
+
 def dangling_links(spark: SparkSession, folder: str) -> DataFrame:
     """Links into registered datasets whose targets those datasets never describe."""
     return graph.dangling_links(ntriples_ingest(spark, folder), tables.registry(spark, folder))
