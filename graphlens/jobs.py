@@ -18,7 +18,7 @@ from graphlens.operators.frames import Frames
 from graphlens.operators.statistics import compute
 from graphlens.plans import export, ingest as ingest_plan, invariants, many, stored
 from graphlens.plans.profile import profile_rows, profile_struct, statistic_results
-from graphlens.session import work_folder
+from graphlens.session import materialized, work_folder
 from graphlens.sources import ntriples as nt
 from graphlens.sources import registry as reg
 from graphlens.sources import tables
@@ -282,35 +282,39 @@ def _loaded_frames(spark: SparkSession, folder: str) -> Frames:
 
 
 def profile_from_triples(spark: SparkSession, folder: str) -> DataFrame:
-    return profile_rows(_loaded_frames(spark, folder))
+    with _loaded_frames(spark, folder) as frames:
+        return materialized(profile_rows(frames), "profile-rows")
 
 
 def profile_invariant_check(spark: SparkSession, folder: str) -> DataFrame:
-    frames = _loaded_frames(spark, folder)
-    return invariants.check_invariants(profile_rows(frames), frames.t)
+    with _loaded_frames(spark, folder) as frames:
+        return materialized(invariants.check_invariants(profile_rows(frames), frames.t), "invariants")
 
 
 def profile_json_export(spark: SparkSession, folder: str) -> DataFrame:
     out = work_folder(spark, "profiles")
-    export.write_profiles_json(profile_struct(_loaded_frames(spark, folder)), out)
+    with _loaded_frames(spark, folder) as frames:
+        export.write_profiles_json(profile_struct(frames), out)
     return export.profiles_json_rows(spark, out)
 
 
-def statistic_csv_export(spark: SparkSession, folder: str) -> DataFrame:
-    frames = _loaded_frames(spark, folder)
+def _statistics_written(spark: SparkSession, folder: str) -> str:
+    """The new folder that holds all statistics of the loaded triples as CSV."""
     out = work_folder(spark, "statistics")
-    names = [row[0] for row in frames.datasets.select("dataset").collect()]
-    export.write_statistics_csv(statistic_results(frames), out, names)
-    return export.statistics_csv_row_counts(spark, out, frames.datasets)
+    with _loaded_frames(spark, folder) as frames:
+        names = [row[0] for row in frames.datasets.select("dataset").collect()]
+        export.write_statistics_csv(statistic_results(frames), out, names)
+    return out
+
+
+def statistic_csv_export(spark: SparkSession, folder: str) -> DataFrame:
+    out = _statistics_written(spark, folder)
+    return export.statistics_csv_row_counts(spark, out, tables.loaded_triples(spark, folder).select("dataset").distinct())
 
 
 def statistic_csv_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Statistic CSVs written from the loaded triples, read back with typed columns."""
-    frames = _loaded_frames(spark, folder)
-    out = work_folder(spark, "statistics")
-    names = [row[0] for row in frames.datasets.select("dataset").collect()]
-    export.write_statistics_csv(statistic_results(frames), out, names)
-    return export.statistics_csv_rows(spark, out)
+    return export.statistics_csv_rows(spark, _statistics_written(spark, folder))
 
 
 # -- profiles of registered N-Triples datasets ---------------------------------------------
@@ -427,5 +431,5 @@ def profile_latest(spark: SparkSession, folder: str) -> DataFrame:
 
 def profile_diff(spark: SparkSession, folder: str) -> DataFrame:
     registry = tables.registry(spark, folder)
-    current = many.profile_registered(tables.lines(spark, folder), registry).rows
+    current = many.profile_many(tables.lines(spark, folder), registry)
     return stored.profile_diff(current, registry, tables.saved_profiles(spark, folder))

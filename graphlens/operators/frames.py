@@ -60,6 +60,7 @@ class Frames:
     ``dataset, home`` and may be None, in which case nothing is home.
     ``excluded_prefix`` is the prefix whose terms take no subject role in the
     subject/predicate ratio and no object role in the predicate/object ratio.
+    With ``persist``, use it in a ``with`` block, which releases the caches at its end.
     """
 
     def __init__(
@@ -73,10 +74,11 @@ class Frames:
     ):
         t = prepare_triples(triples)
         self.persist = persist
+        self.cached: list[DataFrame] = []
         # A caller that already cached the triples (with other rows beside
         # them) keeps that one copy; the derived columns are cheap to redo.
-        if persist and not triples_cached:
-            t = t.persist(StorageLevel.MEMORY_AND_DISK)
+        if not triples_cached:
+            t = self.shared(t)
         self.t = t
         self.spark = triples.sparkSession
         self._namespaces = namespaces
@@ -92,7 +94,19 @@ class Frames:
     def shared(self, df: DataFrame) -> DataFrame:
         """A frame that several statistics read. When the whole profile is computed it is
         persisted, so each consumer reads it regardless of which columns it prunes."""
-        return df.persist(StorageLevel.MEMORY_AND_DISK) if self.persist else df
+        if not self.persist:
+            return df
+        self.cached.append(df.persist(StorageLevel.MEMORY_AND_DISK))
+        return df
+
+    def __enter__(self) -> Frames:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        """Release everything that was persisted; results must be written by then."""
+        for df in reversed(self.cached):
+            df.unpersist()
+        self.cached.clear()
 
     # -- keys and namespaces -------------------------------------------------
 

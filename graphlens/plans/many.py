@@ -18,10 +18,11 @@ from pyspark.sql import functions as F
 
 from graphlens.operators.frames import Frames
 from graphlens.plans.export import write_profiles_json, write_statistics_csv
+from graphlens.plans.ingest import write_partitioned
 from graphlens.plans.profile import profile_rows, profile_struct, statistic_results
 from graphlens.sources import ntriples as nt
-from graphlens.sources.registry import assign_lines, default_name, in_paths, namespaces_by_id
-from graphlens.session import has_files
+from graphlens.sources.registry import assign_lines, default_name, in_paths, namespaces_by_id, path_entries
+from graphlens.session import has_files, materialized
 
 MANY_COLUMNS = ("dataset_id", "dataset", "field", "key", "measure", "value")
 
@@ -32,6 +33,7 @@ class RegisteredTriples:
 
     triples: DataFrame
     rejects: DataFrame
+    cached: list[DataFrame]
 
 
 def registered_triples(lines: DataFrame, registry: DataFrame, persist: bool = False) -> RegisteredTriples:
@@ -62,7 +64,7 @@ def registered_triples(lines: DataFrame, registry: DataFrame, persist: bool = Fa
         F.col("dataset_id").alias("dataset"), *nt.TRIPLE_COLUMNS, "kind"
     )
     rejects = nt.rejects(assigned).select("dataset_id", "file", "line_no", F.col("line").alias("value"))
-    return RegisteredTriples(triples, rejects)
+    return RegisteredTriples(triples, rejects, [assigned] if persist else [])
 
 
 def file_datasets(registry: DataFrame) -> DataFrame:
@@ -83,10 +85,11 @@ class ManyProfiles:
 
 
 def profile_registered(lines: DataFrame, registry: DataFrame, persist: bool = True) -> ManyProfiles:
-    """Profiles of every registry row with paths, keyed by ``dataset_id``."""
+    """Profiles of every registry row with paths, keyed by ``dataset_id``; leave its ``frames`` to release the caches."""
     rows_reg = registry.where(F.col("paths").isNotNull())
     reg = registered_triples(lines, rows_reg, persist=persist)
     frames = Frames(reg.triples, namespaces_by_id(rows_reg), persist=persist, triples_cached=persist)
+    frames.cached += reg.cached
     keys = rows_reg.select(F.col("dataset_id").alias("dataset"))
     names = file_datasets(rows_reg)
     results = statistic_results(frames, keys)
@@ -103,12 +106,7 @@ def write_many_outputs(p: ManyProfiles, out: str) -> dict[str, str]:
         "profiles": f"{out}/profiles",
         "statistics": f"{out}/statistics",
     }
-    (
-        p.rejects.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("dataset_id")
-        .parquet(paths["rejects"])
-    )
+    write_partitioned(p.rejects, paths["rejects"], p.keys.withColumnRenamed("dataset", "dataset_id"))
     write_profiles_json(p.nested, paths["profiles"], key="dataset_id")
     results = {f: df.withColumnRenamed("dataset", "dataset_id") for f, df in p.results.items()}
     names = [row[0] for row in p.keys.collect()]
@@ -123,9 +121,10 @@ def profile_many(lines: DataFrame, registry: DataFrame, out: str | None = None)
     per-dataset statistic CSVs are written under it first.
     """
     p = profile_registered(lines, registry)
-    if out:
-        write_many_outputs(p, out)
-    return p.rows
+    with p.frames:
+        if out:
+            write_many_outputs(p, out)
+        return materialized(p.rows, "profile-rows")
 
 
 def stored_ids(spark: SparkSession, store: str) -> DataFrame:
@@ -164,10 +163,14 @@ def profile_pending(
         return spark.createDataFrame(
             [], "dataset_id string, dataset string, field string, key string, measure string, value double"
         )
-    p = profile_registered(lines, pending)
-    write_profiles_json(p.nested, store, key="dataset_id")
-    record_done(registry, store, registry_out)
-    return p.rows
+    paths = [row.entry for row in path_entries(pending).collect()]
+    p = profile_registered(in_paths(lines, paths), pending)
+    with p.frames:
+        write_profiles_json(p.nested, store, key="dataset_id")
+        record_done(registry, store, registry_out)
+        rows = materialized(p.rows, "profile-rows")
+    pending.unpersist()
+    return rows
 
 
 def record_done(registry: DataFrame, store: str, registry_out: str) -> None:
@@ -190,7 +193,4 @@ def profile_dataset(lines: DataFrame, paths: list[str], home: list[str] | None,
         [("dataset", "dataset", list(paths), list(home) if home is not None else None)],
         "dataset_id string, dataset_name string, paths array<string>, home array<string>",
     )
-    p = profile_registered(in_paths(lines, paths), reg)
-    if out:
-        write_many_outputs(p, out)
-    return p.rows.select("field", "key", "measure", "value")
+    return profile_many(in_paths(lines, paths), reg, out).select("field", "key", "measure", "value")

@@ -82,8 +82,12 @@ def path_entries(registry: DataFrame) -> DataFrame:
 
 def in_paths(lines: DataFrame, paths: list[str]) -> DataFrame:
     """The lines of the files that any of the paths covers; the filter reaches the table's scan."""
-    covers = [F.col("file").startswith(p) if p.endswith("/") else F.col("file") == p for p in paths if p is not None]
-    return lines.where(reduce(or_, covers, F.lit(False)))
+    folders = [F.col("file").startswith(p) for p in paths if p is not None and p.endswith("/")]
+    tests = [F.col("file").isin([p for p in paths if p is not None and not p.endswith("/")]), *folders]
+    # Joined in pairs: a chain of very many conditions would be too deep to plan.
+    while len(tests) > 1:
+        tests = [reduce(or_, tests[i : i + 2]) for i in range(0, len(tests), 2)]
+    return lines.where(tests[0])
 
 
 def path_candidates(file: F.Column) -> F.Column:

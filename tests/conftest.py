@@ -21,6 +21,7 @@ def spark():
         SparkSession.builder.master("local[4]")
         .appName("graphlens-tests")
         .config("spark.ui.enabled", "false")
+        .config("spark.driver.memory", "6g")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", "4")
         .config("spark.sql.adaptive.enabled", "true")
