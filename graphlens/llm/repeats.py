@@ -17,14 +17,14 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Bytes of a hashed piece.
 PIECE = 12
 # Bytes of text that are cut into passages together, and bytes of passages that one task sorts.
 BLOCK_BYTES = 16_000_000
-TASK_BYTES = 64_000_000
+TASK_BYTES = 32_000_000
 # Bytes that are hashed at once.
 STEP_BYTES = 2_000_000
 # Strings that are sorted one by one at once.
@@ -212,7 +212,7 @@ def frequent_pieces(texts: DataFrame, length: int, least_tasks: int) -> tuple[in
 
 
 def cut_passages(
-    length: int, block_bytes: int, tasks: int, frequent: np.ndarray, batches: Iterator[pa.RecordBatch]
+    length: int, block_bytes: int, tasks: int, parties: int, frequent: np.ndarray, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """One row for each block of texts and task that has passages of it, and one with the spans already settled."""
     for ids, letters, ends in joined_texts(batches, block_bytes):
@@ -222,7 +222,7 @@ def cut_passages(
         settled = later_ones(*equal_groups(letters, starts, sizes + length - 1, first), docs)
         place = starts - begins[text]
         done = merged(docs[settled], place[settled], place[settled] + sizes[settled] + length - 1)
-        yield from spans_rows(done, tasks)
+        yield from spans_rows(done, tasks, parties)
 
         left = np.ones(len(starts), bool)
         left[settled] = False
@@ -240,21 +240,25 @@ def cut_passages(
             yield pa.record_batch([pa.array([x], kind) for x, kind in ((task[low], pa.int32()), (None, pa.int64()), (len(at), pa.int32()), (len(own), pa.int32()), (body, pa.binary()))], names=COLUMNS)
 
 
-COLUMNS = ["task", "doc_id", "letters", "n", "body"]
-ROWS = "task int, doc_id bigint, letters int, n int, body binary"
+COLUMNS = ["task", "party", "letters", "n", "body"]
+ROWS = "task int, party bigint, letters int, n int, body binary"
+SPAN = np.dtype([("doc", np.int64), ("start", np.uint32), ("end", np.uint32)])
 
 
-def spans_rows(spans: Spans, tasks: int) -> Iterator[pa.RecordBatch]:
-    """A row for each document with its spans, pairs of start and end, dealt evenly over the tasks."""
+def spans_rows(spans: Spans, tasks: int, parties: int) -> Iterator[pa.RecordBatch]:
+    """The spans in one row for each party of documents, dealt evenly over the tasks."""
     docs, starts, ends = spans
     if not len(docs):
         return
-    first = np.flatnonzero(np.concatenate([[True], docs[1:] != docs[:-1]]))
-    pairs = np.stack([starts, ends], axis=1).astype(np.uint32)
-    offsets = pa.py_buffer((np.append(first, len(docs)) * 8).astype(np.int32))
-    body = pa.Array.from_buffers(pa.binary(), len(first), [None, offsets, pa.py_buffer(pairs.tobytes())])
+    order = np.argsort(docs % parties, kind="stable")
+    found = np.empty(len(docs), SPAN)
+    found["doc"], found["start"], found["end"] = docs[order], starts[order], ends[order]
+    party = docs[order] % parties
+    first = np.flatnonzero(np.concatenate([[True], party[1:] != party[:-1]]))
+    offsets = pa.py_buffer((np.append(first, len(docs)) * SPAN.itemsize).astype(np.int32))
+    body = pa.Array.from_buffers(pa.binary(), len(first), [None, offsets, pa.py_buffer(found.tobytes())])
     none = pa.nulls(len(first), pa.int32())
-    yield pa.record_batch([pa.array((docs[first] % tasks).astype(np.int32)), pa.array(docs[first]), none, none, body], names=COLUMNS)
+    yield pa.record_batch([pa.array((party[first] % tasks).astype(np.int32)), pa.array(party[first]), none, none, body], names=COLUMNS)
 
 
 def portions(order: np.ndarray, begins: np.ndarray, sizes: np.ndarray, wanted: np.ndarray) -> Iterator[np.ndarray]:
@@ -268,14 +272,14 @@ def portions(order: np.ndarray, begins: np.ndarray, sizes: np.ndarray, wanted: n
     yield from np.split(order, np.flatnonzero(np.diff(groups)) + 1)
 
 
-def sort_passages(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows with the spans of each document that repeat an earlier one; settled spans pass through."""
+def sort_passages(length: int, parties: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows with the spans that repeat an earlier document; settled spans pass through."""
     held = []
     for batch in batches:
-        passed = batch.filter(batch["doc_id"].is_valid())
+        passed = batch.filter(batch["party"].is_valid())
         if passed.num_rows:
             yield passed
-        held += [unpacked(r["body"], r["letters"], r["n"]) for r in batch.filter(batch["doc_id"].is_null()).to_pylist()]
+        held += [unpacked(r["body"], r["letters"], r["n"]) for r in batch.filter(batch["party"].is_null()).to_pylist()]
     if not held:
         return
     letters, piece, sizes, docs, place = map(np.concatenate, zip(*held, strict=True))
@@ -303,23 +307,32 @@ def sort_passages(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
         at = place[source[later]] + ordinal[later]
         found.append(merged(docs[source[later]], at, at + length))
     spans = merged(*map(np.concatenate, zip(*found, strict=True)))
-    yield from spans_rows(spans, 1)
+    yield from spans_rows(spans, 1, parties)
 
 
 def compressed(texts: pa.Array) -> pa.Array:
     return pa.array([CODEC.compress(t.as_buffer(), asbytes=True) for t in texts], pa.binary())
 
 
-def without_spans(texts: pa.Array, sizes: pa.Array, spans: pa.Array) -> pa.Array:
-    """How many bytes each compressed text loses, in how many gaps, and what stays; ``spans`` may overlap."""
-    found = []
-    for text, size, parts in zip(texts, sizes.to_pylist(), spans, strict=True):
-        letters, body = CODEC.decompress(text.as_buffer(), size, asbytes=True), b"".join(parts.as_py() or [])
-        starts, ends = np.frombuffer(body, np.uint32).reshape(-1, 2).T.astype(np.int64)
-        _, starts, ends = merged(np.zeros(len(starts), np.int64), starts, ends)
-        kept = [letters[a:b] for a, b in zip([0, *ends.tolist()], [*starts.tolist(), size], strict=True)]
-        found.append({"n_removed": int((ends - starts).sum()), "n_spans": len(starts), "kept": b"".join(kept)})
-    return pa.array(found, pa.struct({"n_removed": pa.int64(), "n_spans": pa.int64(), "kept": pa.binary()}))
+def without_spans(texts: pa.Table, spans: pa.Table) -> pa.Table:
+    """A party's documents: how many bytes each compressed text loses, in how many gaps, and what stays."""
+    found = np.frombuffer(b"".join(spans["body"].to_pylist()), SPAN)
+    docs, starts, ends = merged(found["doc"], found["start"].astype(np.int64), found["end"].astype(np.int64))
+    ids, sizes, bodies = (texts[c].to_pylist() for c in ("doc_id", "n_bytes", "text"))
+    one_text: dict[int, bytes | None] = {}
+    for doc, body in zip(ids, bodies, strict=True):
+        if one_text.setdefault(doc, body) != body:
+            one_text[doc] = None
+    removed, gaps, kept = [], [], []
+    for doc, size, body in zip(ids, sizes, bodies, strict=True):
+        known = doc is not None and one_text[doc] is not None
+        low, high = np.searchsorted(docs, [doc, doc + 1]) if known else (0, 0)
+        letters, a, b = CODEC.decompress(body, size, asbytes=True), starts[low:high], ends[low:high]
+        kept.append(b"".join(letters[i:j] for i, j in zip([0, *b.tolist()], [*a.tolist(), size], strict=True)))
+        removed.append(int((b - a).sum()))
+        gaps.append(len(a))
+    columns = [pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()), pa.array(removed, pa.int64()), pa.array(gaps, pa.int64()), pa.array(kept, pa.binary())]
+    return pa.table(columns, names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
 
 def remove_repeats(docs: DataFrame, length: int = 50, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -334,18 +347,20 @@ def remove_repeats(docs: DataFrame, length: int = 50, block_bytes: int = BLOCK_B
     rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
     texts = rows.where(F.col("doc_id").isNotNull() & (F.octet_length("text") >= length))
     tasks, frequent = frequent_pieces(texts, length, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    cut = texts.mapInArrow(partial(cut_passages, length, block_bytes, tasks, frequent), ROWS)
-    sorted_spans = cut.repartitionById(tasks, F.col("task")).mapInArrow(partial(sort_passages, length), ROWS)
-    spans = sorted_spans.groupBy("doc_id").agg(F.collect_list("body").alias("spans"))
+    # Texts and their spans meet in parties of documents; an odd number of these deals out regular ids evenly.
+    parties = 4 * tasks + 1
+    cut = texts.mapInArrow(partial(cut_passages, length, block_bytes, tasks, parties, frequent), ROWS)
+    spans = cut.repartitionById(tasks, F.col("task")).mapInArrow(partial(sort_passages, length, parties), ROWS)
     # Texts cross the shuffle compressed.
     pack = F.arrow_udf(compressed, "binary")
-    whole = rows.select("doc_id", F.octet_length("text").cast("bigint").alias("n_bytes"), F.xxhash64("text").alias("digest"), pack("text").alias("text"))
-    same = Window.partitionBy("doc_id")
-    whole = whole.withColumn("one_text", F.min("digest").over(same) == F.max("digest").over(same))
-    clean = F.arrow_udf(without_spans, "struct<n_removed: bigint, n_spans: bigint, kept: binary>")
-    cleaned = clean("text", "n_bytes", F.when(F.col("one_text"), F.col("spans")))
-    found = whole.join(spans, "doc_id", "left")
-    return found.select("doc_id", "n_bytes", cleaned.alias("cleaned")).select("doc_id", "n_bytes", "cleaned.*")
+    party = F.pmod(F.coalesce("doc_id", F.xxhash64("text")), F.lit(parties).cast("bigint"))
+    whole = rows.select(party.alias("party"), "doc_id", F.octet_length("text").cast("bigint").alias("n_bytes"), pack("text").alias("text"))
+    schema = "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary"
+
+    def clean(texts: pa.Table, spans: pa.Table) -> pa.Table:
+        return without_spans(texts, spans)
+
+    return whole.groupBy("party").cogroup(spans.groupBy("party")).applyInArrow(clean, schema)
 
 
 def repeat_digests(docs: DataFrame) -> DataFrame:
