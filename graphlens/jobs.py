@@ -13,10 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from graphlens.operators import graph, itemsets, keys, matching, rank, shapes, summary
+from graphlens.operators import graph, inference, itemsets, keys, matching, rank, ranges, shapes, summary
 from graphlens.operators.frames import Frames
 from graphlens.operators.statistics import compute
-from graphlens.plans import export, ingest as ingest_plan, invariants, many, stored
+from graphlens.plans import catalogue, export, ingest as ingest_plan, invariants, many, stored
 from graphlens.plans.profile import profile_rows, profile_struct, statistic_results
 from graphlens.session import materialized, work_folder
 from graphlens.sources import ntriples as nt
@@ -375,6 +375,22 @@ def structural_summary(spark: SparkSession, folder: str) -> DataFrame:
     return summary.structural_summary(tables.loaded_triples(spark, folder))
 
 
+def literal_ranges(spark: SparkSession, folder: str) -> DataFrame:
+    """The range of each property's numbers and dates, and how many are malformed."""
+    return ranges.literal_ranges(ntriples_ingest(spark, folder))
+
+
+def inferred_statements(spark: SparkSession, folder: str) -> DataFrame:
+    """Statements that each dataset implies by its hierarchies, domains and ranges."""
+    return inference.inferred_statements(ntriples_ingest(spark, folder))
+
+
+def void_description(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Describe every dataset in the VoID vocabulary, as N-Triples under ``out`` or a new work folder."""
+    out = out or work_folder(spark, "void")
+    return catalogue.write_descriptions(ntriples_ingest(spark, folder), tables.registry(spark, folder), out)
+
+
 def dangling_links(spark: SparkSession, folder: str) -> DataFrame:
     """Links into registered datasets whose targets those datasets never describe."""
     return graph.dangling_links(ntriples_ingest(spark, folder), tables.registry(spark, folder))
