@@ -2,9 +2,10 @@
 
 Spans of a strict form (valid e-mail and network addresses, card numbers with a right check digit, full
 phone numbers) always count. Looser candidates, such as numbers laid out like a card's, are uncertain. Three
-labelers vote on every candidate: its form, a gazetteer of known prefixes and endings, and words before it.
-No truth is known, so expectation-maximisation estimates how reliable each labeler is from how they agree
-over the whole corpus. The resulting beliefs train the classifier that decides on the uncertain candidates.
+labelers vote on every candidate: its form, a gazetteer of known prefixes and endings, and the text before it.
+No truth is known, so expectation-maximisation estimates how reliable each labeler is for each kind from how they
+agree over the whole corpus. The resulting beliefs train the classifier that decides on the uncertain candidates:
+those count that it finds as likely as nearly all sure spans of their kind.
 """
 
 from __future__ import annotations
@@ -16,7 +17,8 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from graphlens.llm.spans import find_spans, listing, merge
+from graphlens.llm.columns import let
+from graphlens.llm.spans import find_spans, listing, merge, running
 from graphlens.session import work_folder
 
 KINDS = ("email", "ip", "card", "phone")
@@ -51,15 +53,20 @@ GAZETTEER = {
     "card": r"^(?:4|5[1-5]|2[2-7]|3[47]|6011|65)",
     "phone": r"^(?:\+1|\+33|\+34|\+44|\+49|\()",
 }
-CONTEXT = {
-    "email": r"(?i)mail|contact|write to",
+# Words that announce something else, such as a version that looks like a network address.
+OTHER = r"(?i)(?:version|release|build|order|invoice|isbn|serial|part|section|ref)[\x20.:#a-z]{0,12}$"
+APART = r"(?:^|[\s:;,(\"'<\[])$"
+ANNOUNCED = {
+    "email": r"(?i)mail|contact|write to|correo",
     "ip": r"(?i)\bip\b|host|server|address",
-    "card": r"(?i)card|visa|credit|payment",
-    "phone": r"(?i)phone|\btel|call|mobile|fax",
+    "card": r"(?i)card|visa|credit|payment|karte|carte|tarjeta",
+    "phone": r"(?i)phone|\btel|call|mobile|fax|telefon",
 }
 
-# Belief that an uncertain candidate must reach to be reported.
-LEAST_BELIEF = 0.9
+# An uncertain candidate must score as high as this share of the sure spans of its kind do, and be likelier than not.
+TRUSTED = 0.95
+# The score asked of kinds without any sure span: a belief of 0.9.
+ALONE = math.log(9)
 
 
 def is_sure(kind: str, text: Column) -> Column:
@@ -79,11 +86,14 @@ def candidates(text: Column) -> Column:
         def describe(s: Column) -> Column:
             sure = is_sure(kind, s["text"]) if strict else F.lit(False)
             n_digits = F.length(F.regexp_replace(s["text"], "[^0-9]", ""))
-            votes = [s["text"].rlike(LAYOUT[kind]), s["text"].rlike(GAZETTEER[kind]), s["before"].rlike(CONTEXT[kind]), sure]
+            known, announced = s["text"].rlike(GAZETTEER[kind]), s["before"].rlike(ANNOUNCED[kind])
+            in_place = announced | (s["before"].rlike(APART) & ~s["before"].rlike(OTHER))
+            votes = [s["text"].rlike(LAYOUT[kind]), known, in_place, sure]
             features = [
                 F.lit(kind),
                 F.concat(F.lit(f"{kind} digits "), F.least(n_digits, F.lit(20))),
-                F.concat(F.lit(f"{kind} apart "), s["before"].rlike(r"(?:^|[\s:(\"'])$")),
+                F.concat(F.lit(f"{kind} in place "), in_place),
+                F.concat(F.lit(f"{kind} known "), known),
                 F.concat(F.lit(f"{kind} grouped "), s["text"].rlike(r"[\x20()-]")),
             ]
             return F.struct(
@@ -131,20 +141,31 @@ def beliefs(patterns: list[Row], rounds: int = 50) -> list[float]:
     return belief
 
 
-def train(patterns: list[Row], rounds: int = 400) -> dict[str, float]:
-    """Weights of a logistic span classifier, fitted to the beliefs."""
+def train(patterns: list[Row], rounds: int = 400) -> tuple[dict[str, float], dict[str, float]]:
+    """Weights of a logistic span classifier, fitted to the beliefs, and the score that each kind asks for."""
     weights: dict[str, float] = defaultdict(float)
-    total = sum(p["count"] for p in patterns)
-    wanted = beliefs(patterns)
-    for _ in range(rounds):
-        slope: dict[str, float] = defaultdict(float)
-        for p, belief in zip(patterns, wanted, strict=True):
-            guess = 1 / (1 + math.exp(-sum(weights[f] for f in p["features"])))
-            for f in p["features"]:
-                slope[f] += (belief - guess) * p["count"]
-        for f, s in slope.items():
-            weights[f] += 2 * s / total
-    return dict(weights)
+    limits = {}
+    for kind in KINDS:
+        own = [p for p in patterns if p["features"][0] == kind]
+        total = sum(p["count"] for p in own)
+        wanted = beliefs(own)
+        for _ in range(rounds):
+            slope: dict[str, float] = defaultdict(float)
+            for p, belief in zip(own, wanted, strict=True):
+                guess = 1 / (1 + math.exp(-sum(weights[f] for f in p["features"])))
+                for f in p["features"]:
+                    slope[f] += (belief - guess) * p["count"]
+            for f, s in slope.items():
+                weights[f] += 0.7 * s / total
+        # The last vote says that a span is sure.
+        scores = sorted(((sum(weights[f] for f in p["features"]), p["count"]) for p in own if p["votes"][-1]), reverse=True)
+        left = TRUSTED * sum(n for _, n in scores)
+        limits[kind] = ALONE
+        for score, n in scores:
+            if left > 0:
+                limits[kind] = max(0.0, score)
+            left -= n
+    return dict(weights), limits
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
@@ -161,14 +182,24 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     spans = rows.select(F.explode("spans").alias("s")).select("s.votes", "s.features")
     # Votes and features take few values, so their combinations are few however many candidates there are.
     patterns = spans.groupBy("votes", "features").count().orderBy("votes", "features").collect()
-    weights = train(patterns)
-    table = F.create_map(*map(F.lit, chain.from_iterable(weights.items()))) if weights else F.create_map(F.lit(""), F.lit(0.0))
-    score = lambda s: F.aggregate(s["features"], F.lit(0.0), lambda a, f: a + F.coalesce(F.try_element_at(table, f), F.lit(0.0)))
-    least = math.log(LEAST_BELIEF / (1 - LEAST_BELIEF))
-    sure = F.filter("spans", lambda s: s["sure"])
-    free = lambda s: ~F.exists("sure", lambda o: (o["start"] < s["end"]) & (s["start"] < o["end"]))
-    counts = F.filter("spans", lambda s: s["sure"] | ((score(s) >= least) & free(s)))
-    return rows.withColumn("sure", sure).select("doc_id", "sure", counts.alias("spans"))
+    weights, limits = train(patterns)
+    table = lambda values: F.create_map(*map(F.lit, chain.from_iterable(values.items() or [("", 0.0)])))
+    score = lambda s: F.aggregate(s["features"], F.lit(0.0), lambda a, f: a + F.coalesce(F.try_element_at(table(weights), f), F.lit(0.0)))
+    believed = lambda s: score(s) >= F.element_at(table(limits), s["kind"]) - 1e-9
+    counting = F.filter("spans", lambda s: s["sure"] | believed(s))
+    return rows.select("doc_id", F.filter("spans", lambda s: s["sure"]).alias("sure"), let(counting, without_overlaps).alias("spans"))
+
+
+def without_overlaps(spans: Column) -> Column:
+    """Sorted spans without the uncertain ones that a sure one overlaps."""
+    furthest = running(F.transform(spans, lambda s: F.when(s["sure"], s["end"]).otherwise(0)), F.greatest)
+    starts = F.transform(F.reverse(spans), lambda s: F.when(s["sure"], s["start"]).otherwise(2**31 - 1))
+    nearest = F.reverse(running(starts, F.least))
+    # An uncertain span adds nothing to its own place in either list.
+    marked = F.zip_with(F.arrays_zip(spans.alias("span"), furthest.alias("end")), nearest, lambda s, start: F.struct(
+        s["span"].alias("span"), (s["span"]["sure"] | ((s["end"] <= s["span"]["start"]) & (start >= s["span"]["end"]))).alias("free")
+    ))
+    return F.transform(F.filter(marked, lambda m: m["free"]), lambda m: m["span"])
 
 
 def personal_data_report(docs: DataFrame) -> DataFrame:

@@ -7,11 +7,14 @@ anchored pass reads every character about once, however long the text is.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from graphlens.llm.columns import let
+
 CONTEXT = 40
 FOUND = "array<struct<start:int,end:int,text:string,before:string>>"
 
@@ -24,22 +27,41 @@ def find_spans(text: Column, sign: str, skip: str, match: str) -> Column:
     ``sign`` are not searched. ``before`` holds up to 40 characters since the match before.
     """
     pattern = F.lit(rf"\G((?:{skip})*+)({match})")
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(FOUND).alias("spans"))
-
-    def step(done: Column, part: Column) -> Column:
-        begin = done["at"] + F.length(part["gap"])
-        end = begin + F.length(part["text"])
-        near = F.substring(part["gap"], -CONTEXT, CONTEXT).alias("before")
-        span = F.struct(begin.alias("start"), end.alias("end"), part["text"].alias("text"), near)
-        return F.struct(end.alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
-
     parts = F.zip_with(
         F.regexp_extract_all(text, pattern, F.lit(1)),
         F.regexp_extract_all(text, pattern, F.lit(2)),
         lambda gap, word: F.struct(gap.alias("gap"), word.alias("text")),
     )
-    spans = F.aggregate(parts, start, step, lambda done: done["spans"])
-    return F.when(text.rlike(sign), spans).otherwise(F.array().cast(FOUND))
+
+    def placed(parts: Column) -> Column:
+        ends = running(F.transform(parts, lambda p: F.length(p["gap"]) + F.length(p["text"])), lambda a, b: a + b)
+        return F.zip_with(
+            parts,
+            ends,
+            lambda p, end: F.struct(
+                (end - F.length(p["text"])).alias("start"),
+                end.alias("end"),
+                p["text"].alias("text"),
+                F.substring(p["gap"], -CONTEXT, CONTEXT).alias("before"),
+            ),
+        )
+
+    return F.when(text.rlike(sign), let(parts, placed)).otherwise(F.array().cast(FOUND))
+
+
+def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Each whole number combined with all before it, such as running totals for ``a + b``.
+
+    Every pass combines values twice as far apart as the last, so n values take n log n steps. Appending to a list
+    one by one would copy the list each time.
+    """
+
+    def widen(done: Column, power: Column) -> Column:
+        far = F.call_function("shiftleft", F.lit(1), power)
+        return F.transform(done, lambda x, i: F.when(i >= far, combine(F.get(done, i - far), x)).otherwise(x))
+
+    passes = F.sequence(F.lit(0), F.ceil(F.log2(F.size(values) + 1)).cast("int"))
+    return F.aggregate(passes, values, widen)
 
 
 def merge(spans: list[Column]) -> Column:
