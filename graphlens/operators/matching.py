@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import combinations
+from math import ceil, comb
 from unicodedata import normalize
 
 import pyarrow as pa
@@ -15,6 +17,9 @@ from graphlens.vocab import LABEL
 MIN_SIMILARITY = 0.7
 # Every piece of three characters; the second part moves on by one.
 PIECE = r"(?s)(?=(.{3}))."
+# Labels of at most so many pieces meet by several pieces at once, with about so many keys for each size of partner.
+SIZED_PIECES = 32
+KEYS_PER_SIZE = 10
 
 
 def _normal_form(labels: pa.Array) -> pa.Array:
@@ -33,27 +38,60 @@ def label_pieces(label: Column) -> Column:
     return F.when(F.length(label) < 3, F.array(label)).otherwise(pieces)
 
 
+def _shared(least: float, n: int, m: int) -> int:
+    """How many pieces two labels with ``n`` and ``m`` of them share at least when they are similar enough."""
+    return ceil(least / (1 + least) * (n + m) - 1e-9)
+
+
+def _choices(least: float) -> list[tuple[int, int, int, int, list[int]]]:
+    """``n, low, high, depth, places``: which pieces of a label with ``n`` make one key for partners of one size.
+
+    Of two labels that share enough pieces, the ``depth`` rarest shared ones are among the rarest pieces of either:
+    so many more than ``depth`` as it may have without the other.
+    """
+    found = []
+    for low in range(1, SIZED_PIECES + 1):
+        for high in range(low, min(SIZED_PIECES, int(low / least + 1e-9)) + 1):
+            shared = _shared(least, low, high)
+            depth = max(k for k in range(1, shared + 1) if k == 1 or comb(high - shared + k, k) <= KEYS_PER_SIZE)
+            for n in {low, high}:
+                found += [(n, low, high, depth, list(places)) for places in combinations(range(1, n - shared + depth + 1), depth)]
+    return found
+
+
 def similar_labels(labels: DataFrame, least: float) -> DataFrame:
     """``one, two, similarity`` of every two different ``labels(id, label)`` whose pieces overlap enough.
 
-    Two labels can only reach the limit if they share one of their rarest pieces: so many of each that the others
-    are too few. Labels therefore meet by those pieces alone, and common pieces rarely count among them.
+    Labels meet by several of their rarest pieces at once, among labels of fitting size, so that few meet in vain.
+    Labels of many pieces meet by single ones. Each pair is measured where it meets and kept only at its rarest
+    shared pieces, so only similar labels are ever written, each pair once.
     """
+    spark = labels.sparkSession
     pieces = labels.select("id", F.explode(label_pieces(F.col("label"))).alias("piece"))
-    often = pieces.groupBy("piece").agg(F.count("*").alias("often"))
-    ordered = pieces.join(often, "piece").groupBy("id").agg(F.array_sort(F.collect_list(F.struct("often", "piece"))).alias("pieces"))
-    ordered = ordered.select("id", F.col("pieces.piece").alias("pieces"), F.size("pieces").alias("n")).checkpoint()
+    # Numbers that grow with a piece's frequency.
+    often = pieces.groupBy("piece").agg(F.count("*").alias("often")).orderBy("often", "piece")
+    often = often.select("piece", F.monotonically_increasing_id().alias("number")).checkpoint()
+    ordered = pieces.join(often, "piece").groupBy("id").agg(F.sort_array(F.collect_list("number")).alias("pieces"))
+    ordered = ordered.withColumn("n", F.size("pieces")).checkpoint()
+
+    choices = spark.createDataFrame(_choices(least), "n int, low int, high int, depth int, places array<int>")
+    chosen = F.transform("places", lambda i: F.element_at("pieces", i))
+    sized = ordered.join(F.broadcast(choices), "n").select("id", "pieces", "n", "low", "high", "depth", chosen.alias("key"))
     # The small number keeps a product that is whole from being rounded up.
-    needed = F.ceil(F.lit(least) * F.col("n") - 1e-9).cast("int")
-    rare = ordered.select("id", "n", F.explode(F.slice("pieces", F.lit(1), F.col("n") - needed + 1)).alias("piece"))
-    end = lambda name: rare.select("piece", F.col("id").alias(name), F.col("n").alias(f"n_{name}"))
-    long_enough = F.least("n_one", "n_two") >= F.lit(least) * F.greatest("n_one", "n_two") - 1e-9
-    pairs = end("one").join(end("two"), "piece").where((F.col("one") < F.col("two")) & long_enough).select("one", "two").distinct()
-    whole = lambda name: ordered.select(F.col("id").alias(name), F.col("pieces").alias(f"pieces_{name}"))
-    both = F.size(F.array_intersect("pieces_one", "pieces_two"))
-    similarity = both / (F.size("pieces_one") + F.size("pieces_two") - both)
-    found = pairs.join(whole("one"), "one").join(whole("two"), "two").select("one", "two", similarity.alias("similarity"))
-    return found.where(F.col("similarity") >= least)
+    rare = F.slice("pieces", F.lit(1), F.col("n") - F.ceil(F.lit(least) * F.col("n") - 1e-9).cast("int") + 1)
+    large = ordered.where(F.col("n") >= F.lit(least) * (SIZED_PIECES + 1) - 1e-9).select("id", "pieces", "n", F.explode(rare).alias("piece"))
+    zero = F.lit(0)
+    large = large.select("id", "pieces", "n", zero.alias("low"), zero.alias("high"), F.lit(1).alias("depth"), F.array("piece").alias("key"))
+    keyed = sized.unionByName(large).withColumn("key", F.xxhash64("low", "high", "key"))
+
+    one = keyed.where("low in (0, n)").select("key", "low", "high", "depth", F.struct("n", "id", "pieces").alias("x"))
+    two = keyed.where("high in (0, n)").select("key", "low", "high", F.struct("n", "id", "pieces").alias("y"))
+    both = F.array_intersect("x.pieces", "y.pieces")
+    similarity = F.size(both) / (F.col("x.n") + F.col("y.n") - F.size(both))
+    met = one.join(two, ["key", "low", "high"]).where(F.struct("x.n", "x.id") < F.struct("y.n", "y.id"))
+    met = met.where((F.col("low") > 0) | (F.col("y.n") > SIZED_PIECES)).where(similarity >= least)
+    met = met.where(F.xxhash64("low", "high", F.slice(both, F.lit(1), F.col("depth"))) == F.col("key"))
+    return met.select(F.col("x.id").alias("one"), F.col("y.id").alias("two"), similarity.alias("similarity"))
 
 
 def link_candidates(triples: DataFrame, least: float = MIN_SIMILARITY) -> DataFrame:

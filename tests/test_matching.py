@@ -9,7 +9,7 @@ from itertools import combinations
 
 import pytest
 
-from graphlens.operators.matching import link_candidates
+from graphlens.operators.matching import link_candidates, similar_labels
 from graphlens.operators.summary import structural_blocks, structural_summary
 from graphlens.vocab import LABEL, LITERAL
 
@@ -41,6 +41,25 @@ def test_link_candidates_equal_all_pairs(spark):
     assert any(v < 1 for v in best.values())
 
 
+@pytest.mark.parametrize("least", [0.25, 0.7, 0.9])
+def test_similar_labels_of_all_lengths(spark, least):
+    chance = random.Random(5)
+    texts = {"aaa", "aaaa", "ab", "abc"}
+    for size in (4, 6, 12, 30, 34, 36, 48, 90):
+        for _ in range(6):
+            text = "".join(chance.choices("abcdefgh", k=size))
+            texts |= {text, text[:-1], text + "x", text[: size // 2] + "y" + text[size // 2 :], text + text[:9]}
+    texts = sorted(texts)
+    pieces = [_pieces(t)[1] for t in texts]
+    scores = {(i, j): len(x & y) / len(x | y) for (i, x), (j, y) in combinations(enumerate(pieces), 2)}
+    found = similar_labels(spark.createDataFrame(list(enumerate(texts)), "id int, label string"), least)
+    rows = found.collect()
+    assert {(min(r.one, r.two), max(r.one, r.two)): r.similarity for r in rows} == {k: v for k, v in scores.items() if v >= least}
+    assert len(rows) == len({frozenset(r[:2]) for r in rows})
+    # Labels that meet are measured at once: no candidates are gathered to drop repeated ones.
+    assert "Aggregate" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.mark.parametrize("depth", [1, 2, None])
 def test_blocks_equal_plain_refinement(spark, depth):
     chance = random.Random(3)
