@@ -161,3 +161,19 @@ def test_late_file_with_old_modification_time_still_counts(spark, registry, drop
     got = jobs.read_predicate_counts(spark, f"{root}/out")
     landed = drops[0][0].unionByName(drops[0][1]).unionByName(drops[1][0])
     _same(got, jobs.predicate_counts(classify_registered(landed, registry).triples))
+
+
+# Each of these keeps running totals in the state store.
+TOTALS = {
+    "assertions": lambda s, reg, r: jobs.start_assertion_counts(s, reg, f"{r}/out", f"{r}/ckpt"),
+}
+
+
+@pytest.mark.parametrize("name", TOTALS)
+def test_many_small_files_make_one_batch(spark, registry, name):
+    root = work_folder(spark, "stream-small-files")
+    rows = [(f"in/a/{i}.nt", 1, FILE_C[0], T0) for i in range(40)]
+    spark.createDataFrame(rows, LINE_SCHEMA).repartition(40, "file").write.option("maxRecordsPerFile", 1).parquet(f"{root}/landing")
+    queries = TOTALS[name](line_stream(spark, f"{root}/landing"), registry, root)
+    jobs.await_all(queries)
+    assert [sum(p.numInputRows > 0 for p in q.recentProgress) for q in queries] == [1] * len(queries)
