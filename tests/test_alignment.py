@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 
 from graphlens.operators.alignment import align_blank_nodes
 from graphlens.operators.rank import entity_rank
 from graphlens.operators.shapes import STATEMENT
+from graphlens.session import checkpoint_root
 from graphlens.vocab import TYPE
 
 SCHEMA = ", ".join(f"{c} string" for c in STATEMENT)
@@ -75,3 +77,14 @@ def test_rank_equals_dense_solution(spark):
     ranks = {(r.dataset, r.term): r.rank for r in found}
     assert len(found) == len(ranks) == n + 1 and abs(ranks["e", "ex:a"] - 1) < 1e-9
     assert np.allclose([ranks["d", t] for t in names], exact, rtol=0.003)
+
+
+def test_rank_rounds_keep_no_terms(spark):
+    term = lambda i: f"ex:{i}:" + "x" * 20_000
+    links = [("d", term(i), "ex:p", term(i * i % 23), "iri", None, None) for i in range(40)]
+    root = Path(checkpoint_root(spark).removeprefix("file:"))
+    stored = lambda: sum(f.stat().st_size for f in root.rglob("part-*"))
+    before = stored()
+    assert entity_rank(spark.createDataFrame(links, f"dataset string, {SCHEMA}")).count() == 40
+    # Links and terms are stored once each, however many rounds follow.
+    assert stored() - before < 5 * 40 * 20_000
