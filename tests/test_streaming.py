@@ -166,6 +166,7 @@ def test_late_file_with_old_modification_time_still_counts(spark, registry, drop
 # Each of these keeps running totals in the state store.
 TOTALS = {
     "assertions": lambda s, reg, r: jobs.start_assertion_counts(s, reg, f"{r}/out", f"{r}/ckpt"),
+    "predicates": lambda s, reg, r: jobs.start_predicate_counts(s, reg, f"{r}/out", f"{r}/ckpt"),
 }
 
 
