@@ -167,6 +167,7 @@ def test_late_file_with_old_modification_time_still_counts(spark, registry, drop
 TOTALS = {
     "assertions": lambda s, reg, r: jobs.start_assertion_counts(s, reg, f"{r}/out", f"{r}/ckpt"),
     "predicates": lambda s, reg, r: jobs.start_predicate_counts(s, reg, f"{r}/out", f"{r}/ckpt"),
+    "files": lambda s, reg, r: jobs.start_file_counts(s, f"{r}/out", f"{r}/ckpt"),
 }
 
 
