@@ -81,25 +81,33 @@ def statistic_results(frames: Frames, keys: DataFrame | None = None) -> dict[str
 
     When the frames persist, so do the results: they are small (a row per
     dataset, or per histogram key), and the long rows, the nested profile and
-    the CSV tables all read them, so each is aggregated once per run.
+    the CSV tables all read them, so each is aggregated once per run. Spark
+    keeps every shuffle partition of a persisted frame, even an empty one, and
+    each reader would start a task for it: one partition for each core is enough.
     """
     out = {}
     for stat in STATISTICS:
         df = _typed(stat, stat.compute(frames))
         if stat.shape != HISTOGRAM:
             df = _with_keys(stat, df, keys)
-        out[stat.field] = frames.shared(df)
+        out[stat.field] = frames.shared(df.coalesce(frames.spark.sparkContext.defaultParallelism) if frames.persist else df)
     return out
 
 
 def profile_rows(frames: Frames, keys: DataFrame | None = None, results: dict | None = None) -> DataFrame:
-    """``dataset, field, key, measure, value`` for all 35 statistics."""
+    """``dataset, field, key, measure, value`` for all 35 statistics.
+
+    Every task over them all reports metrics of 35 plans to the driver, so
+    they get no more tasks together than a shuffle has partitions, and only
+    one for each core when their results are persisted.
+    """
     results = results if results is not None else statistic_results(frames, keys)
     parts = [statistic_rows(BY_FIELD[f], df) for f, df in results.items()]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out
+    shuffled = int(frames.spark.conf.get("spark.sql.shuffle.partitions"))
+    return out.coalesce(frames.spark.sparkContext.defaultParallelism if frames.persist else shuffled)
 
 
 def _histogram_array(stat: Statistic, df: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from duck_tables import duck
 from graphlens.operators import reference_sql
 from graphlens.operators.frames import Frames
 from graphlens.operators.statistics import BY_NAME, STATISTICS, compute
-from graphlens.plans.profile import profile_rows
+from graphlens.plans.profile import profile_rows, statistic_results
 from graphlens.sources import ntriples as nt
 from graphlens.sources.registry import namespaces_by_name
 
@@ -211,6 +211,19 @@ def test_datasets_do_not_share_blank_nodes(spark):
     assert by_ds["one"] == by_ds["two"]
 
 
+def test_kept_results_have_no_more_partitions_than_cores(spark):
+    cores, shuffled = spark.sparkContext.defaultParallelism, spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(3 * cores))
+    try:
+        with Frames(shop_triples(spark), persist=True) as frames:
+            results = statistic_results(frames)
+            few = {f: results[f] for f in ("numEntities", "predicateTriples")}
+            assert [df.rdd.getNumPartitions() <= cores for df in few.values()] == [True, True]
+            assert profile_rows(frames, results=few).rdd.getNumPartitions() <= cores
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", shuffled)
+
+
 def _norm(rows, cols):
     out = []
     for r in rows:
