@@ -54,6 +54,7 @@ def scan_files(spark: SparkSession, folder: str) -> DataFrame:
 
     ``file`` is the path below the folder without a compression suffix, as registries list it. Only a line
     feed ends a line. Spark's text source does not tell a line's place in its file, so ``line_no`` is null.
+    One task reads a whole compressed file, so its lines are dealt out over many before they are parsed.
     """
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
     files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -61,12 +62,17 @@ def scan_files(spark: SparkSession, folder: str) -> DataFrame:
     # The path comes as a URI, in which a plus stands for itself.
     whole = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
     below = F.substring(whole, F.instr(whole, root) + len(root), F.length(whole))
-    lines = spark.read.option("recursiveFileLookup", True).option("lineSep", "\n").text(folder)
-    return lines.select(
-        F.regexp_replace(below, COMPRESSED, "").alias("file"),
-        F.lit(None).cast("bigint").alias("line_no"),
-        F.col("value"),
+    text = spark.read.option("recursiveFileLookup", True).option("lineSep", "\n").text(folder)
+    compressed = F.col("_metadata.file_name").rlike(COMPRESSED)
+    plain, packed = (
+        text.where(chosen).select(
+            F.regexp_replace(below, COMPRESSED, "").alias("file"),
+            F.lit(None).cast("bigint").alias("line_no"),
+            F.col("value"),
+        )
+        for chosen in (~compressed, compressed)
     )
+    return plain.unionByName(packed.repartition(int(spark.conf.get("spark.sql.shuffle.partitions"))))
 
 
 def strip_cr(value: Column) -> Column:

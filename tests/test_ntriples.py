@@ -4,6 +4,7 @@ import gzip
 
 import pytest
 from ntriples_reference import kind_of, parse_line
+from pyspark.sql import functions as F
 
 from graphlens.sources import ntriples as nt
 
@@ -143,6 +144,15 @@ def test_gzip_and_crlf_files(spark, tmp_path):
     assert {t["file"] for t in triples} == {"a.nt", "b.nt", "in/a b+c%20.nt"}
 
 
+def test_lines_of_a_compressed_file_reach_many_tasks(spark, tmp_path):
+    with gzip.open(tmp_path / "a.nt.gz", "wb") as fh:
+        fh.write("".join(f'{S} {P} "{i}" .\n' for i in range(1000)).encode())
+    lines = nt.scan_files(spark, str(tmp_path))
+    shares = lines.groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in shares) == 1000
+    assert max(r["count"] for r in shares) < 500
+
+
 @pytest.mark.parametrize("value", ['"a\\u12"', '"\\UFFFFFFFF"', '"\\uD800"'])
 def test_bad_code_escapes_rejected(spark, value):
     rows = nt.parse_lines(_lines(spark, [f"{S} {P} {value} ."])).collect()
