@@ -11,9 +11,9 @@ Two kinds of sinks keep restarts exact:
 * appended tables (triples, quarantine) use Spark's file sink, whose commit
   log lists the files of every finished micro-batch, so a batch that is
   replayed after a crash never adds rows twice;
-* running counts are streaming aggregations in Spark's state store, emitted
-  in complete mode and written whole over the previous snapshot, so a
-  replayed batch rewrites the same numbers.
+* running counts are tables of totals. Each micro-batch adds its own counts to
+  the totals that the batch before it stored, which stay until the batch after
+  it, so a replayed batch writes the same numbers.
 
 The ``read_*`` functions read the outputs back as batch DataFrames.
 """
@@ -36,6 +36,11 @@ ASSERTION_COUNT_SCHEMA = (
     "dataset_id string, statements bigint, rejected bigint, typing bigint, dt_relational bigint, "
     "object_relational bigint, bnode_triple bigint, entities bigint"
 )
+LINE_COUNT_SCHEMA = (
+    "dataset_id string, statements bigint, rejected bigint, typing bigint, dt_relational bigint, "
+    "object_relational bigint, bnode_triple bigint"
+)
+ENTITY_COUNT_SCHEMA = "dataset_id string, entities bigint"
 FILE_COUNT_SCHEMA = "file string, statements bigint, rejected bigint"
 PREDICATE_COUNT_SCHEMA = "dataset_id string, predicate string, nTriples bigint"
 INGEST_SCHEMA = (
@@ -63,6 +68,55 @@ def _append_files(
     return _trigger(writer, available_now, interval).start()
 
 
+def _add_to_totals(
+    count: Callable[[DataFrame], DataFrame], keys: list[str], path: str, schema: str
+) -> Callable[[DataFrame, int], None]:
+    """Store, after each micro-batch, its counts added to the totals of the batch before it.
+
+    Totals alternate between two partitions of the table, so a batch never
+    overwrites those it adds to. They are few next to the lines, so one task
+    for each core writes them, however many partitions a shuffle has.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        tasks = spark.sparkContext.defaultParallelism
+        totals = count(batch).coalesce(tasks)
+        if batch_id > 0:
+            stored = spark.read.schema(f"{schema}, batch_id bigint, slot int").parquet(path)
+            before = stored.where((F.col("slot") == (batch_id - 1) % 2) & (F.col("batch_id") == batch_id - 1))
+            both = totals.unionByName(before.drop("batch_id", "slot"))
+            sums = [F.sum(c).alias(c) for c in totals.columns if c not in keys]
+            totals = both.groupBy(*keys).agg(*sums).coalesce(tasks)
+        (
+            totals.withColumns({"batch_id": F.lit(batch_id).cast("bigint"), "slot": F.lit(batch_id % 2)})
+            .write.mode("overwrite")
+            # The first batch of a new checkpoint starts the whole table anew.
+            .option("partitionOverwriteMode", "dynamic" if batch_id > 0 else "static")
+            .partitionBy("slot")
+            .parquet(path)
+        )
+
+    return write
+
+
+def _running_totals(
+    df: DataFrame,
+    count: Callable[[DataFrame], DataFrame],
+    keys: list[str],
+    path: str,
+    schema: str,
+    checkpoint: str,
+    available_now: bool,
+    interval: str,
+) -> StreamingQuery:
+    """Keep the totals under ``path`` equal to ``count`` over all rows of the stream so far."""
+    writer = df.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
+        _add_to_totals(count, keys, path, schema)
+    )
+    return _trigger(writer, available_now, interval).start()
+
+
 def _overwrite_snapshot(path: str) -> Callable[[DataFrame, int], None]:
     def write(snapshot: DataFrame, batch_id: int) -> None:
         snapshot.write.mode("overwrite").parquet(path)
@@ -94,6 +148,13 @@ def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
+def _latest_totals(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The totals that the last micro-batch stored under ``path``."""
+    stored = _read_or_empty(spark, path, f"{schema}, batch_id bigint, slot int")
+    latest = stored.agg(F.max("batch_id").alias("batch_id"))
+    return stored.join(latest, "batch_id", "left_semi").drop("batch_id", "slot")
+
+
 # -- ingest and quarantine ---------------------------------------------------------------
 
 
@@ -151,17 +212,23 @@ def start_predicate_counts(
     available_now: bool = True,
     interval: str = "1 minute",
 ) -> list[StreamingQuery]:
-    """Keep ``out`` equal to the triples per predicate and dataset of all files so far.
-
-    The aggregation is partial per micro-batch and merged into the state
-    store by key, so only one row per (dataset, predicate) is ever kept.
-    """
-    counts = predicate_counts(classify_registered(lines, registry).triples)
-    return [_complete_snapshot(counts, out, f"{checkpoint}/predicates", available_now, interval)]
+    """Keep the triples per predicate and dataset of all files so far under ``out``; see ``read_predicate_counts``."""
+    return [
+        _running_totals(
+            classify_registered(lines, registry).triples,
+            predicate_counts,
+            ["dataset_id", "predicate"],
+            out,
+            PREDICATE_COUNT_SCHEMA,
+            f"{checkpoint}/predicate-totals",
+            available_now,
+            interval,
+        )
+    ]
 
 
 def read_predicate_counts(spark: SparkSession, out: str) -> DataFrame:
-    return _read_or_empty(spark, out, PREDICATE_COUNT_SCHEMA).select("dataset_id", "predicate", "nTriples")
+    return _latest_totals(spark, out, PREDICATE_COUNT_SCHEMA)
 
 
 # -- statements and rejected lines per file ----------------------------------------------------
@@ -248,18 +315,31 @@ def start_assertion_counts(
 ) -> list[StreamingQuery]:
     """Keep per-dataset line and kind counts, and distinct entities, current under ``out``.
 
-    Two queries: the counts are one small aggregation per dataset; entities
-    are deduplicated by (dataset, subject) in the state store, which then
-    holds one key per distinct entity. At that size use the RocksDB state
-    store provider, which keeps state on local disk rather than the heap.
+    Two queries: the counts are small totals per dataset; entities are
+    deduplicated by (dataset, subject) in the state store, which then holds
+    one key per distinct entity, and each micro-batch adds those that are new.
+    At that size use the RocksDB state store provider, which keeps state on
+    local disk rather than the heap.
     """
     assigned = parse_registered(lines, registry)
     return [
-        _complete_snapshot(line_counts(assigned), f"{out}/counts", f"{checkpoint}/counts", available_now, interval),
-        _complete_snapshot(
-            entity_counts(distinct_entities(assigned)),
+        _running_totals(
+            assigned,
+            line_counts,
+            ["dataset_id"],
+            f"{out}/counts",
+            LINE_COUNT_SCHEMA,
+            f"{checkpoint}/count-totals",
+            available_now,
+            interval,
+        ),
+        _running_totals(
+            distinct_entities(assigned),
+            entity_counts,
+            ["dataset_id"],
             f"{out}/entities",
-            f"{checkpoint}/entities",
+            ENTITY_COUNT_SCHEMA,
+            f"{checkpoint}/entity-totals",
             available_now,
             interval,
         ),
@@ -267,11 +347,6 @@ def start_assertion_counts(
 
 
 def read_assertion_counts(spark: SparkSession, out: str) -> DataFrame:
-    counts = _read_or_empty(
-        spark,
-        f"{out}/counts",
-        "dataset_id string, statements bigint, rejected bigint, typing bigint, dt_relational bigint, "
-        "object_relational bigint, bnode_triple bigint",
-    )
-    entities = _read_or_empty(spark, f"{out}/entities", "dataset_id string, entities bigint")
+    counts = _latest_totals(spark, f"{out}/counts", LINE_COUNT_SCHEMA)
+    entities = _latest_totals(spark, f"{out}/entities", ENTITY_COUNT_SCHEMA)
     return _with_entities(counts, entities)

@@ -179,3 +179,51 @@ def test_many_small_files_make_one_batch(spark, registry, name):
     queries = TOTALS[name](line_stream(spark, f"{root}/landing"), registry, root)
     jobs.await_all(queries)
     assert [sum(p.numInputRows > 0 for p in q.recentProgress) for q in queries] == [1] * len(queries)
+
+
+@pytest.mark.parametrize("name", ["predicates"])
+def test_writing_totals_takes_few_tasks_whatever_a_shuffle_has(spark, registry, drops, name):
+    root = work_folder(spark, "stream-few-tasks")
+    _land(f"{root}/landing", drops[0])
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "60")
+    try:
+        (query,) = TOTALS[name](line_stream(spark, f"{root}/landing", files_per_trigger=1), registry, root)
+        jobs.await_all([query])
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    tracker = spark.sparkContext.statusTracker()
+    stages = [s for j in tracker.getJobIdsForGroup(str(query.runId)) for s in tracker.getJobInfo(j).stageIds]
+    tasks = [info.numTasks for s in stages if (info := tracker.getStageInfo(s))]
+    assert tasks and max(tasks) <= spark.sparkContext.defaultParallelism
+
+
+def _totals(spark, name, out):
+    read = {
+        "assertions": jobs.read_assertion_counts,
+        "predicates": jobs.read_predicate_counts,
+        "files": jobs.read_file_counts,
+    }[name]
+    return sorted(tuple(r) for r in read(spark, out).collect())
+
+
+@pytest.mark.parametrize("name", TOTALS)
+def test_replayed_batch_adds_nothing(spark, registry, drops, name):
+    import glob
+    import os
+
+    root = work_folder(spark, "stream-replay")
+
+    def run():
+        jobs.await_all(TOTALS[name](line_stream(spark, f"{root}/landing", files_per_trigger=1), registry, root))
+        return _totals(spark, name, f"{root}/out")
+
+    _land(f"{root}/landing", drops[0] + drops[1])
+    once = run()
+    # Without its commit, the last batch counts as interrupted and runs again.
+    commits = glob.glob(f"{root.removeprefix('file:')}/ckpt/*/commits/3")
+    assert commits
+    for commit in commits:
+        os.remove(commit)
+        os.remove(os.path.join(os.path.dirname(commit), ".3.crc"))
+    assert run() == once
