@@ -117,25 +117,6 @@ def _running_totals(
     return _trigger(writer, available_now, interval).start()
 
 
-def _overwrite_snapshot(path: str) -> Callable[[DataFrame, int], None]:
-    def write(snapshot: DataFrame, batch_id: int) -> None:
-        snapshot.write.mode("overwrite").parquet(path)
-
-    return write
-
-
-def _complete_snapshot(
-    df: DataFrame, path: str, checkpoint: str, available_now: bool, interval: str
-) -> StreamingQuery:
-    """Keep ``path`` equal to the current result of a streaming aggregation."""
-    writer = (
-        df.writeStream.outputMode("complete")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(_overwrite_snapshot(path))
-    )
-    return _trigger(writer, available_now, interval).start()
-
-
 def await_all(queries: list[StreamingQuery]) -> None:
     """Wait for every query to stop, raising the first failure."""
     for q in queries:
@@ -250,12 +231,23 @@ def start_file_counts(
     available_now: bool = True,
     interval: str = "1 minute",
 ) -> list[StreamingQuery]:
-    """Keep ``out`` equal to the counts of each file so far, so that a bad upload shows while it lands."""
-    return [_complete_snapshot(file_counts(lines), out, f"{checkpoint}/files", available_now, interval)]
+    """Keep the counts of each file so far under ``out``, so that a bad upload shows while it lands."""
+    return [
+        _running_totals(
+            lines,
+            file_counts,
+            ["file"],
+            out,
+            FILE_COUNT_SCHEMA,
+            f"{checkpoint}/file-totals",
+            available_now,
+            interval,
+        )
+    ]
 
 
 def read_file_counts(spark: SparkSession, out: str) -> DataFrame:
-    return _read_or_empty(spark, out, FILE_COUNT_SCHEMA)
+    return _latest_totals(spark, out, FILE_COUNT_SCHEMA)
 
 
 # -- per-dataset assertion counts ------------------------------------------------------------

@@ -181,7 +181,7 @@ def test_many_small_files_make_one_batch(spark, registry, name):
     assert [sum(p.numInputRows > 0 for p in q.recentProgress) for q in queries] == [1] * len(queries)
 
 
-@pytest.mark.parametrize("name", ["predicates"])
+@pytest.mark.parametrize("name", ["predicates", "files"])
 def test_writing_totals_takes_few_tasks_whatever_a_shuffle_has(spark, registry, drops, name):
     root = work_folder(spark, "stream-few-tasks")
     _land(f"{root}/landing", drops[0])
